@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from riverwatch.functions.values import INF, round2
 
+# Open band below the lowest (5 %) threshold.
+OPEN_BAND_PERCENTILE = 100
+
 # Water condition named by each exceedance percentile band (100 is the open band below the 5 % threshold).
 CONDITION_LABELS = {
     100: "aguas bajas",

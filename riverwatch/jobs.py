@@ -22,6 +22,16 @@ from riverwatch.plans import condition as C
 from riverwatch.plans import level as LV
 from riverwatch.functions.values import local_time as _local_time
 from riverwatch.sources.tables import Tables
+from riverwatch.operators import geometry as G
+from riverwatch.operators import history as H
+from riverwatch.operators import quality as Q
+from riverwatch.operators import styles as S
+from riverwatch.plans import mapstate as M
+from riverwatch.plans.snapshots import ConditionHistory, ThresholdTable
+from riverwatch.session import checkpoint_root, new_work_dir
+from riverwatch.sources import geojson as GJ
+from riverwatch.streaming import loads as ST
+from riverwatch.schemas import TABLES
 
 log = logging.getLogger("riverwatch")
 
@@ -198,3 +208,276 @@ def level_report_view(spark, tables_dir, as_of=REPORT_AS_OF):
 
 def state_counts_by_network(spark, tables_dir, as_of=REPORT_AS_OF):
     return LV.state_counts_by_network(level_report(spark, tables_dir, as_of))
+
+
+# ---------------------------------------------------------------------------
+# Loading and checking observations
+# ---------------------------------------------------------------------------
+
+
+
+def _checked(spark, tables_dir, as_of):
+    t = _t(spark, tables_dir)
+    return t, O.checked_observations(t.observaciones, t.valores_num, t.series, as_of)
+
+
+def observations_load(spark, tables_dir, as_of=REPORT_AS_OF):
+    """Validate observations, drop exact repeats, write the clean table (partitioned by day) and return it."""
+    t, checked = _checked(spark, tables_dir, as_of)
+    target = new_work_dir(spark, "observations-clean")
+    O.write_clean_table(O.clean_observations(checked), target)
+    return spark.read.parquet(target).select("obs_id", "series_id", "timestart", "timeend", "valor")
+
+
+def observations_quarantine(spark, tables_dir, as_of=REPORT_AS_OF):
+    t, checked = _checked(spark, tables_dir, as_of)
+    return O.quarantined_observations(checked, t.observaciones, t.valores_num)
+
+
+def _stream_paths(spark, tables_dir, label):
+    work = new_work_dir(spark, label)
+    return ST.StreamPaths(source=tables_dir, checkpoint=f"{work}/checkpoint", target=f"{work}/table",
+                          glob="observaciones.parquet")
+
+
+def observations_stream_load(spark, tables_dir, as_of=REPORT_AS_OF):
+    """Stream the observation files through validation and deduplication into the clean table."""
+    t = _t(spark, tables_dir)
+    paths = _stream_paths(spark, tables_dir, "observations-stream")
+    ST.load_observations_stream(spark, paths, t.valores_num, t.series, as_of)
+    return ST.loaded_clean(spark, paths.target)
+
+
+def latest_value_stream(spark, tables_dir, as_of=REPORT_AS_OF):
+    t = _t(spark, tables_dir)
+    paths = _stream_paths(spark, tables_dir, "latest-value-stream")
+    ST.latest_value_stream(spark, paths, t.valores_num, as_of)
+    return ST.read_latest_values(spark, paths.target).select("series_id", "last_time", "valor", "obs_id")
+
+
+def alert_state_stream(spark, tables_dir, as_of=REPORT_AS_OF):
+    t = _t(spark, tables_dir)
+    paths = _stream_paths(spark, tables_dir, "alert-state-stream")
+    ST.alert_state_stream(spark, paths, t.valores_num, t.series, t.alturas_alerta, as_of)
+    return ST.read_alert_states(spark, paths.target).select("unid", "last_time", "valor", "est")
+
+
+def daily_stats_stream(spark, tables_dir, as_of=REPORT_AS_OF):
+    t = _t(spark, tables_dir)
+    paths = _stream_paths(spark, tables_dir, "daily-stats-stream")
+    ST.daily_stats_stream(spark, paths, t.valores_num, as_of)
+    return ST.read_daily_stats(spark, paths.target)
+
+
+def series_quality(spark, tables_dir, as_of=REPORT_AS_OF):
+    t = _t(spark, tables_dir)
+    return Q.series_quality(t.observaciones, t.valores_num, as_of)
+
+
+def repeated_instants(spark, tables_dir):
+    t = _t(spark, tables_dir)
+    return Q.repeated_instants(t.observaciones, t.valores_num)
+
+
+def late_observations(spark, tables_dir):
+    return Q.late_observations(_t(spark, tables_dir).observaciones)
+
+
+def stale_series(spark, tables_dir, as_of=REPORT_AS_OF):
+    t = _t(spark, tables_dir)
+    return Q.stale_series(t.series, t.observaciones, t.valores_num, as_of)
+
+
+def stations_without_network(spark, tables_dir):
+    t = _t(spark, tables_dir)
+    return Q.stations_without_network(t.estaciones, t.redes)
+
+
+def network_table_conflicts(spark, tables_dir):
+    t = _t(spark, tables_dir)
+    return Q.network_table_conflicts(t.redes, t.estaciones)
+
+
+def alert_level_consistency(spark, tables_dir):
+    t = _t(spark, tables_dir)
+    return Q.alert_level_consistency(t.alturas_alerta, t.series)
+
+
+def percentile_consistency(spark, tables_dir):
+    t = _t(spark, tables_dir)
+    return Q.percentile_consistency(t.series_percentiles_ref, t.series)
+
+
+def threshold_coverage(spark, tables_dir, as_of=REPORT_AS_OF):
+    t = _t(spark, tables_dir)
+    return Q.threshold_coverage(O.long_rows(t, default_params(as_of)), t.series_percentiles_ref)
+
+
+def reach_coverage(spark, tables_dir):
+    t = _t(spark, tables_dir)
+    return Q.reach_coverage(t.series, t.tramos, t.tramos_import)
+
+
+def network_coverage(spark, tables_dir, as_of=REPORT_AS_OF):
+    t = _t(spark, tables_dir)
+    return Q.network_coverage(t.redes, t.estaciones, t.series, t.observaciones, t.valores_num, as_of)
+
+
+# ---------------------------------------------------------------------------
+# History
+# ---------------------------------------------------------------------------
+
+def _clean(spark, tables_dir, as_of):
+    t = _t(spark, tables_dir)
+    return t, H.clean_readings(t.observaciones, t.valores_num, as_of)
+
+
+def daily_series_stats(spark, tables_dir, as_of=REPORT_AS_OF):
+    return H.daily_series_stats(_clean(spark, tables_dir, as_of)[1])
+
+
+def hourly_means(spark, tables_dir, as_of=REPORT_AS_OF):
+    return H.hourly_means(_clean(spark, tables_dir, as_of)[1])
+
+
+def daily_condition_history(spark, tables_dir, as_of=REPORT_AS_OF):
+    t, clean = _clean(spark, tables_dir, as_of)
+    return H.daily_condition_history(clean, t.series_percentiles_ref)
+
+
+def alert_episodes(spark, tables_dir, as_of=REPORT_AS_OF):
+    t, clean = _clean(spark, tables_dir, as_of)
+    return H.alert_episodes(clean, t.series, t.alturas_alerta)
+
+
+def max_daily_rise(spark, tables_dir, as_of=REPORT_AS_OF):
+    t, clean = _clean(spark, tables_dir, as_of)
+    return H.max_daily_rise(clean, t.series)
+
+
+def series_gaps(spark, tables_dir, as_of=REPORT_AS_OF):
+    return H.series_gaps(_clean(spark, tables_dir, as_of)[1])
+
+
+def stations_reporting_approx(spark, tables_dir, as_of=REPORT_AS_OF):
+    t, clean = _clean(spark, tables_dir, as_of)
+    return H.stations_reporting_approx(clean, t.series)
+
+
+def _history(spark, tables_dir):
+    t = _t(spark, tables_dir)
+    return t, P.history_values(t.observaciones, t.valores_num, t.series, HISTORY_END)
+
+
+def percentile_thresholds_from_history(spark, tables_dir):
+    return P.thresholds_from_history(_history(spark, tables_dir)[1])
+
+
+def percentile_thresholds_approx(spark, tables_dir):
+    return P.thresholds_approx(_history(spark, tables_dir)[1])
+
+
+def percentile_ref_refresh(spark, tables_dir):
+    """Merge recomputed thresholds into a copy of the threshold table kept in the shared work folder."""
+    t, hist = _history(spark, tables_dir)
+    store = ThresholdTable(spark, new_work_dir(spark, "thresholds"))
+    store.initialise(t.series_percentiles_ref, "initial")
+    store.refresh(P.thresholds_from_history(hist).select("series_id", "percentil", "valor"), "refresh")
+    return store.read()
+
+
+# ---------------------------------------------------------------------------
+# Geometry
+# ---------------------------------------------------------------------------
+
+def longest_line(spark, tables_dir):
+    return G.longest_line(_t(spark, tables_dir).tramos_import)
+
+
+def reach_load(spark, tables_dir):
+    """Build reach rows from the imported geometries and append them to a reach table in the work folder."""
+    t = _t(spark, tables_dir)
+    rows = G.reach_rows(G.longest_line(t.tramos_import))
+    target = new_work_dir(spark, "reaches")
+    spark.createDataFrame([], TABLES["tramos"]).write.mode("overwrite").parquet(target)
+    G.append_reaches(rows, target, spark)
+    return spark.read.schema(TABLES["tramos"]).parquet(target)
+
+
+def reach_unique_check(spark, tables_dir):
+    t = _t(spark, tables_dir)
+    return G.reach_unique_check(t.tramos, t.tramos_import)
+
+
+def reach_fk_check(spark, tables_dir):
+    t = _t(spark, tables_dir)
+    return G.reach_fk_check(t.tramos, t.estaciones, t.areas_pluvio)
+
+
+def reach_geometry_check(spark, tables_dir):
+    t = _t(spark, tables_dir)
+    return G.reach_geometry_check(t.tramos, t.tramos_import)
+
+
+def reach_length_check(spark, tables_dir):
+    return G.reach_length_check(_t(spark, tables_dir).tramos)
+
+
+def catchment_reach_summary(spark, tables_dir):
+    t = _t(spark, tables_dir)
+    return G.catchment_reach_summary(t.areas_pluvio, t.tramos)
+
+
+def reach_downstream_path(spark, tables_dir):
+    checkpoint_root(spark)
+    return G.reach_downstream_path(_t(spark, tables_dir).tramos, spark)
+
+
+def station_reach_offset(spark, tables_dir):
+    t = _t(spark, tables_dir)
+    return G.station_reach_offset(t.estaciones, t.tramos)
+
+
+# ---------------------------------------------------------------------------
+# Classes, maps and exports
+# ---------------------------------------------------------------------------
+
+def percentile_classes(spark, tables_dir):
+    return S.percentile_classes(_t(spark, tables_dir).series_percentiles_ref)
+
+
+def state_classes(spark, tables_dir):
+    return S.state_classes(S.percentile_classes(_t(spark, tables_dir).series_percentiles_ref))
+
+
+def map_features_parse(spark, tables_dir):
+    parsed = GJ.parse_features(_t(spark, tables_dir).mapa_features)
+    M.log_missing_series(parsed)
+    return parsed.select("pos", "series_id", "var_id", "has_series_id", "n_properties", "geometry_type", "n_points")
+
+
+def map_state(spark, tables_dir, as_of=REPORT_AS_OF):
+    """Refresh the map features from the latest-value layers (fails on a feature without a match)."""
+    t = _t(spark, tables_dir)
+    layers = C.latest_layers(C.condition_report(t, default_params(as_of)))
+    M.log_missing_series(GJ.parse_features(t.mapa_features))
+    return M.refresh_map(t.mapa_features, layers)
+
+
+def geojson_export(spark, tables_dir, as_of=REPORT_AS_OF):
+    """Write the published condition layer as one GeoJSON feature per line; return the written lines."""
+    layer = condition_layer(spark, tables_dir, as_of)
+    target = new_work_dir(spark, "condition-layer-geojson")
+    GJ.write_features(GJ.layer_features(layer, "geom_tramo", point="geom"), target)
+    return spark.read.text(target).select(F.col("value").alias("feature"))
+
+
+def condition_snapshot_merge(spark, tables_dir):
+    """Store condition reports of three reference days (the last one run twice) and return the history."""
+    t = _t(spark, tables_dir)
+    history = ConditionHistory(spark, new_work_dir(spark, "condition-history"))
+    runs = [datetime(2026, 11, 29, tzinfo=timezone.utc), datetime(2026, 11, 30, tzinfo=timezone.utc),
+            REPORT_AS_OF, REPORT_AS_OF]
+    for i, as_of in enumerate(runs):
+        history.store(C.condition_report(t, default_params(as_of)), as_of, f"run{i:04d}")
+    return history.read()
