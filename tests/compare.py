@@ -31,12 +31,12 @@ def norm(v):
         return ("ts", v.isoformat())
     if isinstance(v, decimal.Decimal):
         return float(v)
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if isinstance(v, dict):
         return ("map", tuple(sorted((norm(k), norm(x)) for k, x in v.items())))
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
-    if hasattr(v, "asDict"):
-        return tuple(norm(x) for x in v)
     return v
 
 
@@ -60,7 +60,7 @@ def close(a, b, rel=1e-6, abs_tol=1e-6):
 def compare(spark_df, sql: str, tables_dir: str, rel=1e-6):
     """Return a list of differences (empty when the multisets of rows agree)."""
     cols, drows = duckdb_rows(sql, tables_dir)
-    srows = [tuple(norm(x) for x in r) for r in spark_df.collect()]
+    srows = [tuple(norm(x) for x in tuple(r)) for r in spark_df.collect()]
     drows = [tuple(norm(x) for x in r) for r in drows]
     problems = []
     if list(spark_df.columns) != cols:
