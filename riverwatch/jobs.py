@@ -28,7 +28,7 @@ from riverwatch.operators import quality as Q
 from riverwatch.operators import styles as S
 from riverwatch.plans import mapstate as M
 from riverwatch.plans.snapshots import ConditionHistory, ThresholdTable
-from riverwatch.session import checkpoint_root, new_work_dir
+from riverwatch.session import checkpoint_root, new_work_dir, stage
 from riverwatch.sources import geojson as GJ
 from riverwatch.streaming import loads as ST
 from riverwatch.schemas import TABLES
@@ -85,15 +85,16 @@ def variable_lookup(spark, tables_dir, as_of=REPORT_AS_OF):
 # ---------------------------------------------------------------------------
 
 def _rows(spark, tables_dir, as_of):
-    return O.long_rows(_t(spark, tables_dir), default_params(as_of))
+    """Windowed long rows, materialised once for jobs that read them in several branches."""
+    return stage(O.long_rows(_t(spark, tables_dir), default_params(as_of)))
 
 
 def series_summary(spark, tables_dir, as_of=REPORT_AS_OF):
-    return L.series_summary(_rows(spark, tables_dir, as_of))
+    return L.series_summary(O.long_rows(_t(spark, tables_dir), default_params(as_of)))
 
 
 def series_timeseries(spark, tables_dir, as_of=REPORT_AS_OF):
-    return L.series_timeseries(_rows(spark, tables_dir, as_of))
+    return L.series_timeseries(O.long_rows(_t(spark, tables_dir), default_params(as_of)))
 
 
 def latest_by_series(spark, tables_dir, as_of=REPORT_AS_OF):
@@ -111,7 +112,7 @@ def trend(spark, tables_dir, as_of=REPORT_AS_OF):
 
 
 def local_time(spark, tables_dir, as_of=REPORT_AS_OF):
-    s = L.series_summary(_rows(spark, tables_dir, as_of))
+    s = L.series_summary(O.long_rows(_t(spark, tables_dir), default_params(as_of)))
     return s.select("unid", "series_id", "date", _local_time(F.col("date")).alias("fecha"))
 
 
@@ -120,7 +121,7 @@ def local_time(spark, tables_dir, as_of=REPORT_AS_OF):
 # ---------------------------------------------------------------------------
 
 def _station_rows(spark, tables_dir, as_of):
-    return O.station_level_rows(_t(spark, tables_dir), default_params(as_of))
+    return stage(O.station_level_rows(_t(spark, tables_dir), default_params(as_of)))
 
 
 def latest_by_station(spark, tables_dir, as_of=REPORT_AS_OF):
@@ -143,7 +144,7 @@ def alert_levels(spark, tables_dir):
 
 def alert_state(spark, tables_dir, as_of=REPORT_AS_OF):
     t = _t(spark, tables_dir)
-    latest = L.latest_by_station(O.station_level_rows(t, default_params(as_of)))
+    latest = L.latest_by_station(stage(O.station_level_rows(t, default_params(as_of))))
     return with_alert_state(latest, t.alturas_alerta).select("unid", "date", "valor", "est", "estado")
 
 
@@ -157,7 +158,7 @@ def percentile_thresholds(spark, tables_dir):
 
 def percentile_band(spark, tables_dir, as_of=REPORT_AS_OF):
     t = _t(spark, tables_dir)
-    rows = O.long_rows_full(t, default_params(as_of))
+    rows = stage(O.long_rows_full(t, default_params(as_of)))
     cand = L.latest_by_series(rows).join(t.estaciones.select("unid", "tabla"), "unid")
     return P.percentile_band(cand, t.series_percentiles_ref).select(
         "tabla", "unid", "series_id", "var_id", "valor", "percentil", "condicion")

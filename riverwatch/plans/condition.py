@@ -18,6 +18,7 @@ from riverwatch.operators.observations import long_rows_full, with_variable_name
 from riverwatch.operators.ordering import positions
 from riverwatch.operators.percentiles import percentile_band, percentile_dictionary
 from riverwatch.params import ReportParams
+from riverwatch.session import stage
 from riverwatch.sources.tables import Tables
 
 REPORT_COLUMNS = ["unid", "fecha", "valor", "valor_precedente", "tendencia", "nombre", "tabla", "geom", "geom_tramo",
@@ -46,7 +47,7 @@ def condition_candidates(t: Tables, rows: DataFrame) -> DataFrame:
 
 
 def condition_report(t: Tables, params: ReportParams, with_variable: bool = False) -> DataFrame:
-    rows = long_rows_full(t, params)
+    rows = stage(long_rows_full(t, params))
     summary = L.series_summary(rows)
     series_text = L.series_timeseries(rows)
     band = percentile_band(condition_candidates(t, rows), t.series_percentiles_ref)

@@ -16,6 +16,7 @@ from riverwatch.operators.alerts import with_alert_state
 from riverwatch.operators.observations import station_level_rows
 from riverwatch.operators.percentiles import band_order, pick_first, with_band
 from riverwatch.params import ReportParams
+from riverwatch.session import stage
 from riverwatch.sources.tables import Tables
 
 LEVEL_REPORT_COLUMNS = ["unid", "fecha", "valor", "valor_precedente", "tendencia", "estado", "est", "condicion",
@@ -30,7 +31,7 @@ def station_trend(rows: DataFrame) -> DataFrame:
 
 
 def level_report(t: Tables, params: ReportParams, via_view: bool = False) -> DataFrame:
-    rows = station_level_rows(t, params, via_view)
+    rows = stage(station_level_rows(t, params, via_view))
     summary = L.series_summary(rows)
     series_text = L.series_timeseries(rows)
     states = with_alert_state(station_trend(rows), t.alturas_alerta)

@@ -10,7 +10,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings applied by `configure`; sizes are per shuffle and scale with the cluster.
 RECOMMENDED_CONF = {
@@ -22,6 +22,8 @@ RECOMMENDED_CONF = {
     "spark.sql.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
     "spark.sql.adaptive.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
     "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+    # Remove reliable checkpoint files once their DataFrame is garbage collected.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
@@ -75,3 +77,14 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     return path
+
+
+def stage(df: DataFrame) -> DataFrame:
+    """Materialise `df` once in the shared checkpoint folder and cut its lineage.
+
+    Used where a report reads the same windowed rows in several branches, so
+    the large scan and shuffle join behind them run once; lost executors
+    re-read the written files instead of recomputing the join.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
