@@ -14,5 +14,5 @@ UNION ALL
 SELECT series_id, 'unknown_series' FROM ids WHERE series_id NOT IN (SELECT id FROM series)
 UNION ALL
 SELECT i.series_id, 'not_level_or_discharge' FROM ids i JOIN series s ON s.id = i.series_id
-  WHERE NOT ((s.var_id = 2 AND s.proc_id = 1 AND s.unit_id = 11)
-             OR (s.var_id = 4 AND s.proc_id IN (1, 2) AND s.unit_id = 10))
+  WHERE NOT coalesce((s.var_id = 2 AND s.proc_id = 1 AND s.unit_id = 11)
+                      OR (s.var_id = 4 AND s.proc_id IN (1, 2) AND s.unit_id = 10), false)
