@@ -482,3 +482,23 @@ def condition_snapshot_merge(spark, tables_dir):
     for i, as_of in enumerate(runs):
         history.store(C.condition_report(t, default_params(as_of)), as_of, f"run{i:04d}")
     return history.read()
+
+
+# Every job runnable as job(spark, tables_dir), in the order of the sections above.
+ALL_JOBS = (
+    "observations_long", "observations_params", "station_view", "variable_lookup", "series_summary",
+    "series_timeseries", "latest_by_series", "preceding_day_mean", "trend", "local_time", "latest_by_station",
+    "preceding_day_mean_station", "trend_station", "alert_levels", "alert_state", "percentile_thresholds",
+    "percentile_band", "percentile_dictionary", "condition_report", "condition_report_params", "condition_layer",
+    "latest_layers", "reach_condition_map", "river_condition_counts", "level_report", "level_report_view",
+    "state_counts_by_network", "observations_load", "observations_quarantine", "observations_stream_load",
+    "latest_value_stream", "alert_state_stream", "daily_stats_stream", "series_quality", "repeated_instants",
+    "late_observations", "stale_series", "stations_without_network", "network_table_conflicts",
+    "alert_level_consistency", "percentile_consistency", "threshold_coverage", "reach_coverage", "network_coverage",
+    "daily_series_stats", "hourly_means", "daily_condition_history", "alert_episodes", "max_daily_rise",
+    "series_gaps", "stations_reporting_approx", "percentile_thresholds_from_history",
+    "percentile_thresholds_approx", "percentile_ref_refresh", "longest_line", "reach_load", "reach_unique_check",
+    "reach_fk_check", "reach_geometry_check", "reach_length_check", "catchment_reach_summary",
+    "reach_downstream_path", "station_reach_offset", "percentile_classes", "state_classes", "map_features_parse",
+    "map_state", "geojson_export", "condition_snapshot_merge",
+)
