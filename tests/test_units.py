@@ -184,6 +184,18 @@ def test_downstream_path_matches_walk(spark):
     assert got == {u: _walk(links, u) for u in links}
 
 
+def test_downstream_path_long_chains_and_tail_into_loop(spark):
+    links = {u: u + 1 for u in range(299)}               # a 300-reach chain ending at 299
+    links[299] = None
+    links.update({u: u + 1 for u in range(1000, 1040)})  # a 40-reach tail entering a 7-reach loop
+    links.update({u: u + 1 for u in range(1040, 1046)})
+    links[1046] = 1040
+    links[2000] = 5000                                   # link to no reach: its own terminal
+    df = spark.createDataFrame([(u, o) for u, o in links.items()], "unid long, out_id long")
+    got = {r["unid"]: (r["terminal_unid"], r["hops"], r["loop"]) for r in G.reach_downstream_path(df, spark).collect()}
+    assert got == {u: _walk(links, u) for u in links}
+
+
 def test_reach_append_refuses_existing_ids(spark, tmp_path):
     from riverwatch.schemas import TABLES
     target = str(tmp_path / "reaches")
