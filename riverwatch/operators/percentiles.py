@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from riverwatch.functions.classes import condition
 from riverwatch.functions.values import INF, is_clean, ts_lit
 from riverwatch.operators.observations import series_of_kinds
+from riverwatch.operators.ordering import running_totals
 
 # Exceedance percentiles kept in the threshold table, and the open band below the lowest threshold.
 PERCENTILES = (5, 25, 50, 75, 95)
@@ -109,13 +110,12 @@ def thresholds_from_history(hist: DataFrame) -> DataFrame:
     """Exact thresholds: value at descending rank max(1, ceil(p * n / 100)) for each p.
 
     Readings are first reduced to (series, value, count) by a partial
-    aggregate; the rank search then runs over distinct values, not rows.
+    aggregate; the rank search then runs over distinct values with running
+    totals that split a long series over many tasks.
     """
     counts = hist.groupBy("series_id", "valor").agg(F.count(F.lit(1)).alias("c"))
-    w = Window.partitionBy("series_id").orderBy(F.col("valor").desc())
-    ranked = (counts.withColumn("upto", F.sum("c").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-              .withColumn("n", F.sum("c").over(Window.partitionBy("series_id")))
-              .withColumn("start", F.col("upto") - F.col("c") + 1))
+    ranked = running_totals(counts, "series_id", [F.col("valor").desc()], "c").withColumn(
+        "start", F.col("upto") - F.col("c") + 1)
     ps = F.array(*[F.lit(p) for p in PERCENTILES])
     wanted = ranked.withColumn("percentil", F.explode(ps)).withColumn(
         "rank", F.greatest(F.lit(1), F.ceil(F.col("percentil") * F.col("n") / F.lit(100))).cast("bigint"))

@@ -135,6 +135,21 @@ def test_thresholds_approx_within_rank_tolerance(spark):
             prev = r["valor"]
 
 
+def test_exact_thresholds_of_a_dominant_series_split_over_partitions(spark):
+    rnd = random.Random(11)
+    # Series 1 holds most readings; many repeated values; series 3 has one reading.
+    rows = [(1, i, float(rnd.randint(0, 3000)) / 10) for i in range(20000)]
+    rows += [(2, 30000 + i, float(rnd.randint(0, 50))) for i in range(37)] + [(3, 40000, -1.5)]
+    hist = spark.createDataFrame(rows, "series_id long, id long, valor double").repartition(16)
+    got = {(r["series_id"], r["percentil"]): (r["valor"], r["n"]) for r in P.thresholds_from_history(hist).collect()}
+    want = {}
+    for s in (1, 2, 3):
+        vals = sorted((v for sid, _, v in rows if sid == s), reverse=True)
+        for p in P.PERCENTILES:
+            want[(s, p)] = (vals[max(1, math.ceil(p * len(vals) / 100)) - 1], len(vals))
+    assert got == want
+
+
 # --- geodesy and reaches ------------------------------------------------------------------
 
 def test_vincenty_reference_line():
