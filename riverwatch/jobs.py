@@ -457,6 +457,19 @@ def map_features_parse(spark, tables_dir):
     return parsed.select("pos", "series_id", "var_id", "has_series_id", "n_properties", "geometry_type", "n_points")
 
 
+def reach_import_from_map(spark, tables_dir):
+    """Reach import rows rebuilt from the reach map: one per feature, lines promoted to one-part multi-lines.
+
+    The station of a feature is that of the series it names (NULL when it
+    names none or an unknown one); the reach name is the TRAMOS property.
+    """
+    t = _t(spark, tables_dir)
+    lines = GJ.import_line_features(t.mapa_features, {"series_id": ("series_id", "bigint"),
+                                                      "tramos": ("TRAMOS", "string")})
+    stations = t.series.select(F.col("id").alias("series_id"), "estacion_id")
+    return lines.join(stations, "series_id", "left").select("pos", "estacion_id", "tramos", "geom_type", "geom")
+
+
 def map_state(spark, tables_dir, as_of=REPORT_AS_OF):
     """Refresh the map features from the latest-value layers (fails on a feature without a match)."""
     t = _t(spark, tables_dir)
@@ -500,5 +513,5 @@ ALL_JOBS = (
     "percentile_thresholds_approx", "percentile_ref_refresh", "longest_line", "reach_load", "reach_unique_check",
     "reach_fk_check", "reach_geometry_check", "reach_length_check", "catchment_reach_summary",
     "reach_downstream_path", "station_reach_offset", "percentile_classes", "state_classes", "map_features_parse",
-    "map_state", "geojson_export", "condition_snapshot_merge",
+    "reach_import_from_map", "map_state", "geojson_export", "condition_snapshot_merge",
 )

@@ -255,3 +255,44 @@ def test_map_refresh_fails_on_unmatched_feature(spark):
     layers = spark.createDataFrame(LAYERS, "layer string, pos int, series_id long, valor float, percentil int")
     with pytest.raises(Exception, match="series_id 99"):
         refresh_map(feats, layers).collect()
+
+
+# --- map features: line import and layer files ------------------------------------------
+
+def _features(spark, docs):
+    import json
+    return spark.createDataFrame([(i, d if isinstance(d, str) else json.dumps(d, ensure_ascii=False))
+                                  for i, d in enumerate(docs)], "pos long, feature string")
+
+
+def test_line_import_promotes_lines_and_keeps_every_feature(spark):
+    from riverwatch.sources.geojson import import_line_features
+    # Made-up features: a line, a multi-line, a point, a feature without geometry, odd property values.
+    docs = [
+        {"type": "Feature", "properties": {"sid": 7, "name": "Tramo Ñandú"},
+         "geometry": {"type": "LineString", "coordinates": [[1, 2], [3.5, 4]]}},
+        {"type": "Feature", "properties": {"sid": " 8 ", "name": None},
+         "geometry": {"type": "MultiLineString", "coordinates": [[[0, 0], [1, 1]], [[2, 2], [3, 3], [4, 4]]]}},
+        {"type": "Feature", "properties": {"sid": "x9"}, "geometry": {"type": "Point", "coordinates": [5, 6]}},
+        {"type": "Feature", "properties": {}, "geometry": None},
+    ]
+    out = {r["pos"]: r for r in import_line_features(
+        _features(spark, docs), {"sid": ("sid", "bigint"), "name": ("name", "string")}).collect()}
+    assert out[0]["sid"] == 7 and out[0]["name"] == "Tramo Ñandú" and out[0]["geom_type"] == "LineString"
+    assert out[0]["geom"] == [[[1.0, 2.0], [3.5, 4.0]]]
+    assert out[1]["sid"] == 8 and out[1]["name"] is None and len(out[1]["geom"]) == 2
+    assert out[2]["sid"] is None and out[2]["geom_type"] == "Point" and out[2]["geom"] is None
+    assert out[3]["geom_type"] is None and out[3]["geom"] is None and len(out) == 4
+
+
+def test_layer_written_as_features_reads_back_exactly(spark, tmp_path):
+    from riverwatch.sources.geojson import layer_features, read_features, read_layer_features, write_features
+    rows = [(1001, 1.25, 5), (1002, None, None), (1003, -0.5, 95), (1004, 3.0, 100)]
+    layer = spark.createDataFrame(rows, "series_id long, valor float, percentil int").withColumn(
+        "geom_tramo", F.array(F.array(F.array(F.lit(0.0), F.lit(0.0)), F.array(F.lit(1.0), F.lit(1.0)))))
+    path = str(tmp_path / "layer")
+    write_features(layer_features(layer.coalesce(1).orderBy("series_id"), "geom_tramo"), path)
+    back = read_layer_features(read_features(spark, path), "alturas")
+    assert sorted((r["series_id"], r["valor"], r["percentil"]) for r in back.collect()) == sorted(rows)
+    capped = read_layer_features(read_features(spark, path), "alturas", max_features=2).collect()
+    assert [r["pos"] for r in capped] == [0, 1]
