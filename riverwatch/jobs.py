@@ -203,6 +203,12 @@ def level_report(spark, tables_dir, as_of=REPORT_AS_OF):
     return LV.level_report(_t(spark, tables_dir), default_params(as_of))
 
 
+def level_report_params(spark, tables_dir, as_of=REPORT_AS_OF, **request):
+    """The station level report for a requested time range, network and station type (validated first)."""
+    params = request_params(as_of, **request)
+    return LV.level_report(_t(spark, tables_dir), params)
+
+
 def level_report_view(spark, tables_dir, as_of=REPORT_AS_OF):
     return LV.register_level_view(spark, _t(spark, tables_dir), default_params(as_of))
 
@@ -503,7 +509,8 @@ ALL_JOBS = (
     "series_timeseries", "latest_by_series", "preceding_day_mean", "trend", "local_time", "latest_by_station",
     "preceding_day_mean_station", "trend_station", "alert_levels", "alert_state", "percentile_thresholds",
     "percentile_band", "percentile_dictionary", "condition_report", "condition_report_params", "condition_layer",
-    "latest_layers", "reach_condition_map", "river_condition_counts", "level_report", "level_report_view",
+    "latest_layers", "reach_condition_map", "river_condition_counts", "level_report", "level_report_params",
+    "level_report_view",
     "state_counts_by_network", "observations_load", "observations_quarantine", "observations_stream_load",
     "latest_value_stream", "alert_state_stream", "daily_stats_stream", "series_quality", "repeated_instants",
     "late_observations", "stale_series", "stations_without_network", "network_table_conflicts",
