@@ -384,6 +384,12 @@ def percentile_thresholds_approx(spark, tables_dir):
     return P.thresholds_approx(_history(spark, tables_dir)[1])
 
 
+def series_percentile_drift(spark, tables_dir):
+    """Stored thresholds against thresholds recomputed from history, to find outdated references."""
+    t, hist = _history(spark, tables_dir)
+    return P.threshold_drift(t.series_percentiles_ref, P.thresholds_from_history(hist))
+
+
 def percentile_ref_refresh(spark, tables_dir):
     """Merge recomputed thresholds into a copy of the threshold table kept in the shared work folder."""
     t, hist = _history(spark, tables_dir)
@@ -517,7 +523,7 @@ ALL_JOBS = (
     "alert_level_consistency", "percentile_consistency", "threshold_coverage", "reach_coverage", "network_coverage",
     "daily_series_stats", "hourly_means", "daily_condition_history", "alert_episodes", "max_daily_rise",
     "series_gaps", "stations_reporting_approx", "percentile_thresholds_from_history",
-    "percentile_thresholds_approx", "percentile_ref_refresh", "longest_line", "reach_load", "reach_unique_check",
+    "percentile_thresholds_approx", "series_percentile_drift", "percentile_ref_refresh", "longest_line", "reach_load", "reach_unique_check",
     "reach_fk_check", "reach_geometry_check", "reach_length_check", "catchment_reach_summary",
     "reach_downstream_path", "station_reach_offset", "percentile_classes", "state_classes", "map_features_parse",
     "reach_import_from_map", "map_state", "geojson_export", "condition_snapshot_merge",

@@ -146,3 +146,24 @@ def refresh_reference(old: DataFrame, new: DataFrame) -> DataFrame:
             .select("series_id", "percentil", "valor", F.lit("kept").alias("source")))
     fresh = new.select("series_id", "percentil", "valor", F.lit("recomputed").alias("source"))
     return fresh.unionByName(kept)
+
+
+def threshold_drift(stored: DataFrame, recomputed: DataFrame, tolerance: float = 0.1) -> DataFrame:
+    """Stored thresholds next to thresholds recomputed from history, per (series, percentil).
+
+    A stored key given twice counts with its greatest value, as in the
+    percentile dictionary. status: 'no_history' (nothing recomputed),
+    'new' (nothing stored), 'drifted' (relative change above `tolerance`,
+    or any change from a stored 0), else 'ok'.
+    """
+    s = stored.groupBy("series_id", "percentil").agg(F.max(F.col("valor").cast("double")).alias("stored"))
+    r = recomputed.select("series_id", "percentil", F.col("valor").alias("recomputed"), "n")
+    j = s.join(r, ["series_id", "percentil"], "full")
+    diff = F.col("recomputed") - F.col("stored")
+    rel = F.when(F.col("stored") != 0, diff / F.abs(F.col("stored")))
+    status = (F.when(F.col("recomputed").isNull(), F.lit("no_history"))
+              .when(F.col("stored").isNull(), F.lit("new"))
+              .when((F.abs(rel) > F.lit(tolerance)) | ((F.col("stored") == 0) & (diff != 0)), F.lit("drifted"))
+              .otherwise(F.lit("ok")))
+    return j.select("series_id", F.col("percentil").cast("int").alias("percentil"), "stored", "recomputed", "n",
+                    diff.alias("diff"), rel.alias("rel_diff"), status.alias("status"))
