@@ -81,11 +81,26 @@ def series_scope(t: Tables, params: ReportParams, kinds=(LEVEL, DISCHARGE), requ
             .join(reaches, s["unid"] == reaches["r_unid"], "left_semi"))
 
 
+def values_in_id_range(values: DataFrame, obs: DataFrame) -> DataFrame:
+    """Values whose obs_id lies within the id range of `obs`: an exact superset for the join on the id.
+
+    Observation ids grow as readings are loaded, so a time window of
+    observations spans a narrow id range. Its bounds, found by one small
+    aggregate over the already filtered observation scan, reach the Parquet
+    scan of the values as literals; row-group statistics skip older values
+    and only the rest enters the shuffle join.
+    """
+    lo, hi = obs.agg(F.min("id"), F.max("id")).first()
+    if lo is None:
+        return values.filter(F.lit(False))
+    return values.filter(F.col("obs_id").between(lo, hi))
+
+
 def readings_in_window(t: Tables, lo: datetime, hi: datetime) -> DataFrame:
     """Observations with timestart >= lo and timeend <= hi (NULL timeend fails), joined to their value."""
     o = t.observaciones
     o = o.filter((o["timestart"] >= ts_lit(lo)) & (o["timeend"] <= ts_lit(hi)))
-    v = t.valores_num
+    v = values_in_id_range(t.valores_num, o)
     return (o.join(v, o["id"] == v["obs_id"], "inner")
             .select(o["id"].alias("obs_id"), "series_id", "timestart", "timeend", "valor"))
 
@@ -97,7 +112,7 @@ def long_rows_full(t: Tables, params: ReportParams, kinds=(LEVEL, DISCHARGE), re
     o = t.observaciones
     o = o.filter((o["timestart"] >= ts_lit(params.lo)) & (o["timeend"] <= ts_lit(params.hi)))
     o = o.join(scope, "series_id", "inner")
-    v = t.valores_num
+    v = values_in_id_range(t.valores_num, o)
     rows = o.join(v, o["id"] == v["obs_id"], "inner")
     nets = station_networks(t, params, via_view)
     return (rows.join(nets, "unid", "inner")
