@@ -175,13 +175,13 @@ def quarantined_observations(checked: DataFrame, obs: DataFrame, values: DataFra
     return bad.unionByName(orphans)
 
 
-def write_clean_table(clean: DataFrame, path: str, files_per_day: int = 16) -> None:
+def write_clean_table(clean: DataFrame, path: str) -> None:
     """Write the clean observation values partitioned by UTC day, so reports can prune by date.
 
-    Each day is spread over `files_per_day` hash buckets of the id, so no single
-    task writes a whole day.
+    Rows are range-partitioned by (day, id): a busy day is split over several
+    tasks and quiet days share one, and adaptive execution sizes the
+    partitions, so files stay near the target size at any volume.
     """
-    bucket = F.pmod(F.xxhash64("obs_id"), F.lit(files_per_day))
     (clean.withColumn("day", F.to_date("timestart"))
-     .repartition("day", bucket)
+     .repartitionByRange("day", "obs_id")
      .write.mode("overwrite").partitionBy("day").parquet(path))
