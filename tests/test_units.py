@@ -296,3 +296,15 @@ def test_layer_written_as_features_reads_back_exactly(spark, tmp_path):
     assert sorted((r["series_id"], r["valor"], r["percentil"]) for r in back.collect()) == sorted(rows)
     capped = read_layer_features(read_features(spark, path), "alturas", max_features=2).collect()
     assert [r["pos"] for r in capped] == [0, 1]
+
+
+def test_integer_properties_accept_digit_strings_with_white_space_only(spark):
+    from riverwatch.sources.geojson import parse_features
+    # Made-up property values: integers, digit strings with white space, and values that are not integers.
+    values = [5, " 17 ", "\t42\n", "4 2", "12a", 3.5, None, True, "", "-3"]
+    docs = [{"type": "Feature", "properties": {"series_id": v}, "geometry": None} for v in values]
+    docs.append({"type": "Feature", "properties": {"Series_id": 9}, "geometry": None})
+    got = {r["pos"]: (r["series_id"], r["has_series_id"]) for r in parse_features(_features(spark, docs)).collect()}
+    want = [5, 17, 42, None, None, None, None, None, None, None]
+    assert [got[i][0] for i in range(len(values))] == want
+    assert all(got[i][1] for i in range(len(values))) and got[len(values)] == (None, False)
