@@ -118,3 +118,20 @@ def test_run_log_commit_is_idempotent(spark, tmp_path):
     assert table.upsert(rows, ["k"], "b1") is False
     table.upsert(spark.createDataFrame([(2, "c", 1)], schema), ["k"], "b2")
     assert sorted(tuple(r) for r in table.read().collect()) == [(1, "a", 0), (2, "c", 1)]
+
+
+def test_run_log_compaction_keeps_the_table_and_retries_idempotent(spark, tmp_path):
+    from pyspark.sql import types as T
+    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.LongType()),
+                           T.StructField("bucket", T.IntegerType())])
+    table = KeyedRunTable(spark, str(tmp_path / "t"), schema, "bucket", compact_every=2)
+    want = {}
+    for i in range(7):
+        rows = [(k, i, k % 3) for k in range(i, i + 4)]
+        table.upsert(spark.createDataFrame(rows, schema), ["k"], f"b{i}")
+        want.update({k: (k, v, b) for k, v, b in rows})
+    assert table.generation() == 3
+    assert sorted(tuple(r) for r in table.read().collect()) == sorted(want.values())
+    # The last batch, retried after the compaction that followed its commit, is recognised as committed.
+    assert table.upsert(spark.createDataFrame([(0, 99, 0)], schema), ["k"], "b6") is False
+    assert sorted(tuple(r) for r in table.read().collect()) == sorted(want.values())
