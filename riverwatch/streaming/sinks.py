@@ -95,7 +95,8 @@ class KeyedRunTable:
             return False
         k = F.col(self.key).cast("string")
         out = rows.select(*self.schema.fieldNames()).withColumn("_k", k)
-        out.write.mode("overwrite").partitionBy("_k").parquet(f"{self._runs}/run={run}")
+        # Keys are hash buckets or days of summary tables, so one task and one file per key stay small.
+        out.repartition("_k").write.mode("overwrite").partitionBy("_k").parquet(f"{self._runs}/run={run}")
         keys = out.groupBy("_k").agg(F.count(F.lit(1)).alias("n"))
         if touched_keys is not None:
             extra = touched_keys.select(F.col(self.key).cast("string").alias("_k")).distinct()
@@ -130,10 +131,16 @@ class KeyedRunTable:
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def upsert(self, updates: DataFrame, id_cols: list[str], run: str) -> bool:
-        """Replace rows by `id_cols` with `updates`, rewriting only the keys the updates touch."""
+        """Replace rows by `id_cols` with `updates`, rewriting only the keys the updates touch.
+
+        Returns False when the run was already committed or brings no rows
+        (such as the batch a stream runs only to advance its watermark).
+        """
         if self.committed(run):
             return False
         upd = self.stage(updates.select(*self.schema.fieldNames()), run)
+        if upd.limit(1).count() == 0:
+            return False
         touched = upd.select(self.key).distinct()
         old = self.read().join(touched, self.key, "left_semi").join(upd.select(*id_cols), id_cols, "left_anti")
         return self.commit(old.unionByName(upd), run)
