@@ -36,9 +36,14 @@ LAYER_SCHEMA = [
 ]
 
 
-def condition_candidates(t: Tables, rows: DataFrame) -> DataFrame:
-    """Latest readings of each series with preceding-day mean, trend and the station's table name."""
-    latest = L.latest_by_series(rows)
+def condition_candidates(t: Tables, rows: DataFrame, dates: DataFrame | None = None) -> DataFrame:
+    """Latest readings of each series with preceding-day mean, trend and the station's table name.
+
+    `dates` (latest valid instant per series) may come from the series summary, saving an aggregate.
+    """
+    if dates is None:
+        dates = L.latest_instants(rows)
+    latest = L.latest_readings(rows, dates).select(*L.SERIES_KEYS, "date", "valor")
     anchor = L.SERIES_KEYS + ["date"]
     stats = L.interval_stats(rows, latest.select(*anchor), L.SERIES_KEYS, anchor)
     cand = L.with_trend(latest.join(stats, anchor, "left"))
@@ -50,7 +55,8 @@ def condition_report(t: Tables, params: ReportParams, with_variable: bool = Fals
     rows = stage(long_rows_full(t, params))
     summary = L.series_summary(rows)
     series_text = L.series_timeseries(rows)
-    band = percentile_band(condition_candidates(t, rows), t.series_percentiles_ref)
+    band = percentile_band(condition_candidates(t, rows, summary.select(*L.SERIES_KEYS, "date")),
+                           t.series_percentiles_ref)
     dictionary = percentile_dictionary(t.series_percentiles_ref, rows)
     st = t.estaciones.select("unid", "geom", "cero_ign", "rio")
     reach = t.tramos.select("unid", "nombre", F.col("geom").alias("geom_tramo"))
