@@ -15,6 +15,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
 
 from riverwatch.functions.classes import alert_code
 from riverwatch.functions.values import is_clean, is_valid, ts_lit
@@ -65,28 +66,63 @@ CHECKED_SCHEMA = T.StructType([
     T.StructField("obs_id", T.LongType()), T.StructField("series_id", T.LongType()),
     T.StructField("timestart", T.TimestampType()), T.StructField("timeend", T.TimestampType()),
     T.StructField("valor", T.FloatType()), T.StructField("reason", T.StringType())])
+LOADED_SCHEMA = T.StructType(list(CHECKED_SCHEMA.fields) + [T.StructField("block", T.LongType()),
+                                                           T.StructField("batch", T.LongType())])
+
+
+# Observation ids per folder block of the loaded table; a micro-batch lists only the blocks its ids fall in.
+ID_BLOCK = 1 << 22
+
+
+def _id_block(col: str) -> F.Column:
+    return F.floor(F.col(col) / F.lit(ID_BLOCK)).cast("bigint")
+
+
+def loaded_ids_in_blocks(spark: SparkSession, target: str, blocks: list[int], before_batch: int) -> DataFrame | None:
+    """Ids already loaded by earlier micro-batches in the given id blocks; None when none of them exists yet."""
+    if not blocks:
+        return None
+    names = sorted(blocks)
+    pattern = str(names[0]) if len(names) == 1 else "{" + ",".join(str(b) for b in names) + "}"
+    try:
+        loaded = (spark.read.schema(LOADED_SCHEMA).option("basePath", target)
+                  .parquet(f"{target}/block={pattern}"))
+    except AnalysisException as exc:
+        if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+    return loaded.filter(F.col("batch") < before_batch).select("obs_id")
 
 
 def load_observations_stream(spark: SparkSession, paths: StreamPaths, values: DataFrame, series: DataFrame,
                              as_of: datetime, files_per_batch: int | None = None, available_now: bool = True):
-    """Validate and deduplicate arriving observations into `<target>/batch=<id>` (clean and quarantined rows).
-
-    Ids already seen in any earlier batch are dropped by the query's
-    deduplication state; each batch's rows are written once, with a
-    `reason` (NULL for clean rows), to a folder named by the batch id.
+    """Validate and deduplicate arriving observations into `<target>/block=<b>/batch=<id>` (clean and quarantined rows).
+
+    Ids already loaded are dropped by an anti join with the loaded table
+    itself, not with query state, so nothing grows with the number of ids
+    ever streamed. Only the id blocks a micro-batch touches are listed, and
+    only rows of earlier batches count, so a re-run batch sees what its
+    first attempt saw. Each batch replaces just its own (block, batch)
+    folders, with a `reason` (NULL for clean rows).
     """
-    stream = observation_stream(spark, paths, files_per_batch).dropDuplicates(["id"])
+    stream = observation_stream(spark, paths, files_per_batch)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        checked = checked_observations(batch, values, series, as_of)
-        checked.write.mode("overwrite").parquet(f"{paths.target}/batch={batch_id}")
+        fresh = batch.dropDuplicates(["id"])
+        blocks = [r[0] for r in fresh.select(_id_block("id")).distinct().collect()]
+        seen = loaded_ids_in_blocks(spark, paths.target, blocks, batch_id)
+        if seen is not None:
+            fresh = fresh.join(seen, fresh["id"] == seen["obs_id"], "left_anti")
+        checked = checked_observations(fresh, values, series, as_of)
+        (checked.withColumn("block", _id_block("obs_id")).withColumn("batch", F.lit(batch_id).cast("bigint"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("block", "batch").parquet(paths.target))
 
     return _run(stream.writeStream.foreachBatch(write_batch), paths, available_now)
 
 
 def read_loaded(spark: SparkSession, target: str) -> DataFrame:
-    schema = T.StructType(list(CHECKED_SCHEMA.fields) + [T.StructField("batch", T.LongType())])
-    return spark.read.schema(schema).parquet(target)
+    return spark.read.schema(LOADED_SCHEMA).parquet(target)
 
 
 def loaded_clean(spark: SparkSession, target: str) -> DataFrame:

@@ -65,6 +65,30 @@ def test_clean_load_survives_restart(spark, tables_dir):
     assert _rows(streamed, cols) == _rows(jobs.observations_load(spark, tables_dir), cols)
 
 
+
+@pytest.mark.parametrize("block", [ST.ID_BLOCK, 1000])
+def test_clean_load_batch_rerun_after_crash_is_not_doubled(spark, tables_dir, monkeypatch, block):
+    # Small id blocks spread every batch over many block folders.
+    monkeypatch.setattr(ST, "ID_BLOCK", block)
+    t = Tables(spark, tables_dir)
+    pieces = _split(tables_dir, 4, shuffle=True, seed=9)
+    paths = _paths("rerun")
+    _drop(paths, pieces, 0, 3)
+    # The third file repeats ids of the first: the repeats must be dropped against earlier batches.
+    pq.write_table(pieces[0].slice(0, 50), os.path.join(paths.source, "part-0002b.parquet"))
+    ST.load_observations_stream(spark, paths, t.valores_num, t.series, AS_OF, files_per_batch=1)
+    before = _rows(ST.read_loaded(spark, paths.target), ["obs_id", "reason"])
+    # Forget that the last batch finished, as after a crash between the sink write and the query's commit.
+    commits = os.path.join(paths.checkpoint, "commits")
+    last = max(int(f) for f in os.listdir(commits) if f.isdigit())
+    os.remove(os.path.join(commits, str(last)))
+    if os.path.exists(os.path.join(commits, f".{last}.crc")):
+        os.remove(os.path.join(commits, f".{last}.crc"))
+    ST.load_observations_stream(spark, paths, t.valores_num, t.series, AS_OF, files_per_batch=1)
+    after = _rows(ST.read_loaded(spark, paths.target), ["obs_id", "reason"])
+    assert after == before and len({r[0] for r in after}) == len(after)
+
+
 def test_latest_value_survives_restart(spark, tables_dir):
     t = Tables(spark, tables_dir)
     pieces = _split(tables_dir, 5, shuffle=True)
