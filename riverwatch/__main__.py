@@ -1,6 +1,7 @@
 """Command line: run one job over a table folder and write or show its result.
 
     python -m riverwatch condition_report /data/gauges [--out /data/out/condition_report] [--master local[*]]
+    spark-submit riverwatch/__main__.py condition_report hdfs:///data/gauges --out hdfs:///data/out/report
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ def main(argv=None) -> None:
     parser.add_argument("job", choices=jobs.ALL_JOBS)
     parser.add_argument("tables_dir")
     parser.add_argument("--out", help="write the result as Parquet here instead of showing it")
-    parser.add_argument("--master", default="local[*]")
+    parser.add_argument("--master", help="Spark master; left to spark-submit when not given")
     args = parser.parse_args(argv)
     spark = build_session(args.master)
     df = getattr(jobs, args.job)(spark, args.tables_dir)

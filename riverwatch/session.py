@@ -40,9 +40,14 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def build_session(master: str = "local[*]", app_name: str = "riverwatch", **conf: str) -> SparkSession:
-    """Create a session with the recommended settings; used by the command line and tests."""
-    builder = SparkSession.builder.master(master).appName(app_name).config("spark.ui.enabled", "false")
+def build_session(master: str | None = "local[*]", app_name: str = "riverwatch", **conf: str) -> SparkSession:
+    """Create a session with the recommended settings; used by the command line and tests.
+
+    `master=None` leaves the master to the launcher (spark-submit on a cluster).
+    """
+    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    if master:
+        builder = builder.master(master)
     for key, value in {**RECOMMENDED_CONF, **conf}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
