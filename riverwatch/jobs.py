@@ -446,6 +446,12 @@ def reach_downstream_path(spark, tables_dir):
     return G.reach_downstream_path(_t(spark, tables_dir).tramos, spark)
 
 
+def reach_upstream_tree(spark, tables_dir):
+    """Per reach: the number of reaches draining into it and their total geodesic length."""
+    checkpoint_root(spark)
+    return G.reach_upstream(_t(spark, tables_dir).tramos, spark)
+
+
 def station_reach_offset(spark, tables_dir):
     t = _t(spark, tables_dir)
     return G.station_reach_offset(t.estaciones, t.tramos)
@@ -523,8 +529,8 @@ ALL_JOBS = (
     "alert_level_consistency", "percentile_consistency", "threshold_coverage", "reach_coverage", "network_coverage",
     "daily_series_stats", "hourly_means", "daily_condition_history", "alert_episodes", "max_daily_rise",
     "series_gaps", "stations_reporting_approx", "percentile_thresholds_from_history",
-    "percentile_thresholds_approx", "series_percentile_drift", "percentile_ref_refresh", "longest_line", "reach_load", "reach_unique_check",
-    "reach_fk_check", "reach_geometry_check", "reach_length_check", "catchment_reach_summary",
-    "reach_downstream_path", "station_reach_offset", "percentile_classes", "state_classes", "map_features_parse",
-    "reach_import_from_map", "map_state", "geojson_export", "condition_snapshot_merge",
+    "percentile_thresholds_approx", "series_percentile_drift", "percentile_ref_refresh", "longest_line", "reach_load",
+    "reach_unique_check", "reach_fk_check", "reach_geometry_check", "reach_length_check", "catchment_reach_summary",
+    "reach_downstream_path", "reach_upstream_tree", "station_reach_offset", "percentile_classes", "state_classes",
+    "map_features_parse", "reach_import_from_map", "map_state", "geojson_export", "condition_snapshot_merge",
 )

@@ -153,3 +153,56 @@ def test_stations_reporting_approx_within_allowed_error(spark, scale):
     assert set(got) == set(exact)
     for day, n in exact.items():
         assert abs(got[day] - n) <= (5 if n < 100 else 0.05 * n)
+
+
+def _upstream_brute_force(links, lengths):
+    """For every reach whose downstream walk ends: (count, total length) of the reaches whose walk passes it."""
+    def walk(u):
+        seen, path = {u}, [u]
+        while links.get(path[-1]) is not None and links[path[-1]] in links:
+            nxt = links[path[-1]]
+            if nxt in seen:
+                return None
+            seen.add(nxt)
+            path.append(nxt)
+        return path
+    out = {u: (0, 0.0) if walk(u) is not None else (None, None) for u in links}
+    for u in links:
+        path = walk(u)
+        for v in (path or [])[1:]:
+            out[v] = (out[v][0] + 1, out[v][1] + lengths[u])
+    return out
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_reach_upstream_tree(spark, scale):
+    d = data_dir(scale)
+    reaches = {}
+    for t in rows(d, "tramos"):
+        reaches.setdefault(t["unid"], t)
+    links = {u: t["out_id"] for u, t in reaches.items()}
+    lengths = {u: line_length(t["geom"]) if t["geom"] else 0.0 for u, t in reaches.items()}
+    want = _upstream_brute_force(links, lengths)
+    got = {r["unid"]: (r["n_upstream"], r["upstream_length_m"]) for r in jobs.reach_upstream_tree(spark, d).collect()}
+    assert set(got) == set(want)
+    for u, (n, length) in want.items():
+        assert got[u][0] == n and close(got[u][1], length)
+
+
+def test_reach_upstream_on_a_made_up_network(spark):
+    import random
+
+    from riverwatch.operators import geometry as G
+    rnd = random.Random(21)
+    # Made-up network: a random forest of 400 reaches, a hub with 120 inflows, a loop with a tributary, dangling links.
+    links = {u: (rnd.randrange(u) if u and rnd.random() < 0.9 else None) for u in range(400)}
+    links.update({u: 399 for u in range(400, 520)})
+    links.update({600: 601, 601: 602, 602: 600, 603: 601, 604: 9999})
+    line = {u: [[0.0, 0.0], [0.0, 0.001 * (u % 7 + 1)]] for u in links}
+    df = spark.createDataFrame([(u, o, line[u]) for u, o in links.items()],
+                               "unid long, out_id long, geom array<array<double>>")
+    want = _upstream_brute_force(links, {u: line_length(g) for u, g in line.items()})
+    got = {r["unid"]: (r["n_upstream"], r["upstream_length_m"]) for r in G.reach_upstream(df, spark).collect()}
+    assert set(got) == set(want)
+    for u, (n, length) in want.items():
+        assert got[u][0] == n and close(got[u][1], length)
