@@ -206,3 +206,15 @@ def test_reach_upstream_on_a_made_up_network(spark):
     assert set(got) == set(want)
     for u, (n, length) in want.items():
         assert got[u][0] == n and close(got[u][1], length)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_reach_load_returns_longest_lines_in_reach_layout(spark, scale):
+    d = data_dir(scale)
+    longest = {r["estacion_id"]: r for r in jobs.longest_line(spark, d).collect()}
+    loaded = jobs.reach_load(spark, d).collect()
+    assert len(loaded) == len(longest) == len({r["unid"] for r in loaded})
+    for r in loaded:
+        want = longest[r["unid"]]
+        assert r["nombre"] == want["nombre"] and r["geom"] == want["geom"]
+        assert (r["out_id"], r["in_id"], r["area_id"], r["longitud"], r["rio"]) == (None,) * 5
