@@ -72,21 +72,30 @@ LOADED_SCHEMA = T.StructType(list(CHECKED_SCHEMA.fields) + [T.StructField("block
 
 # Observation ids per folder block of the loaded table; a micro-batch lists only the blocks its ids fall in.
 ID_BLOCK = 1 << 22
+# A micro-batch touching more blocks than this (a backfill) reads the whole loaded table instead.
+MAX_LISTED_BLOCKS = 512
 
 
 def _id_block(col: str) -> F.Column:
     return F.floor(F.col(col) / F.lit(ID_BLOCK)).cast("bigint")
 
 
-def loaded_ids_in_blocks(spark: SparkSession, target: str, blocks: list[int], before_batch: int) -> DataFrame | None:
-    """Ids already loaded by earlier micro-batches in the given id blocks; None when none of them exists yet."""
-    if not blocks:
+def loaded_ids_in_blocks(spark: SparkSession, target: str, blocks: list[int] | None,
+                         before_batch: int) -> DataFrame | None:
+    """Ids already loaded by earlier micro-batches in the given id blocks (all blocks when `blocks` is None).
+
+    None when nothing of it exists yet.
+    """
+    if blocks is not None and not blocks:
         return None
-    names = sorted(blocks)
-    pattern = str(names[0]) if len(names) == 1 else "{" + ",".join(str(b) for b in names) + "}"
+    if blocks is None:
+        path = target
+    else:
+        names = sorted(blocks)
+        pattern = str(names[0]) if len(names) == 1 else "{" + ",".join(str(b) for b in names) + "}"
+        path = f"{target}/block={pattern}"
     try:
-        loaded = (spark.read.schema(LOADED_SCHEMA).option("basePath", target)
-                  .parquet(f"{target}/block={pattern}"))
+        loaded = spark.read.schema(LOADED_SCHEMA).option("basePath", target).parquet(path)
     except AnalysisException as exc:
         if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return None
@@ -109,8 +118,9 @@ def load_observations_stream(spark: SparkSession, paths: StreamPaths, values: Da
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         fresh = batch.dropDuplicates(["id"])
-        blocks = [r[0] for r in fresh.select(_id_block("id")).distinct().collect()]
-        seen = loaded_ids_in_blocks(spark, paths.target, blocks, batch_id)
+        blocks = [r[0] for r in fresh.select(_id_block("id")).distinct().limit(MAX_LISTED_BLOCKS + 1).collect()]
+        listed = blocks if len(blocks) <= MAX_LISTED_BLOCKS else None
+        seen = loaded_ids_in_blocks(spark, paths.target, listed, batch_id)
         if seen is not None:
             fresh = fresh.join(seen, fresh["id"] == seen["obs_id"], "left_anti")
         checked = checked_observations(fresh, values, series, as_of)

@@ -102,7 +102,9 @@ class KeyedRunTable:
             extra = touched_keys.select(F.col(self.key).cast("string").alias("_k")).distinct()
             keys = keys.unionByName(extra.join(keys, "_k", "left_anti").withColumn("n", F.lit(0).cast("long")))
         gen = self.generation()
-        seq = time.time_ns()
+        # Later commits must sort later even if the clock steps back.
+        last = self.log(gen).agg(F.max("seq")).first()[0] or 0
+        seq = max(time.time_ns(), last + 1)
         (keys.select(F.lit(run).alias("run"), "_k", F.lit(seq).cast("long").alias("seq"), "n")
          .coalesce(1).write.mode("append").parquet(f"{self.root}/_log/gen={gen}"))
         if self.compact_every and self._commits_in(gen) >= self.compact_every:

@@ -66,10 +66,11 @@ def test_clean_load_survives_restart(spark, tables_dir):
 
 
 
-@pytest.mark.parametrize("block", [ST.ID_BLOCK, 1000])
-def test_clean_load_batch_rerun_after_crash_is_not_doubled(spark, tables_dir, monkeypatch, block):
-    # Small id blocks spread every batch over many block folders.
+@pytest.mark.parametrize("block, listed", [(ST.ID_BLOCK, ST.MAX_LISTED_BLOCKS), (1000, 512), (1000, 3)])
+def test_clean_load_batch_rerun_after_crash_is_not_doubled(spark, tables_dir, monkeypatch, block, listed):
+    # Small id blocks spread every batch over many block folders; a low listing bound reads the whole table.
     monkeypatch.setattr(ST, "ID_BLOCK", block)
+    monkeypatch.setattr(ST, "MAX_LISTED_BLOCKS", listed)
     t = Tables(spark, tables_dir)
     pieces = _split(tables_dir, 4, shuffle=True, seed=9)
     paths = _paths("rerun")
