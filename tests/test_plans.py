@@ -34,3 +34,11 @@ def test_series_selection_reaches_the_series_scan(spark, capsys):
     plan = _formatted(jobs.observations_long(spark, data_dir("sf0.01")), capsys)
     series = _scan(plan, "series")
     assert "PushedFilters: [" in series and "EqualTo(var_id,2)" in series
+
+
+def test_condition_report_reads_the_windowed_rows_once(spark, capsys):
+    # The report's branches all read the staged windowed rows; the raw observations and values are not rescanned.
+    plan = _formatted(jobs.condition_report(spark, data_dir("sf0.01")), capsys)
+    scans = [b for b in re.split(r"\n\(\d+\) ", plan) if b.startswith("Scan parquet")]
+    assert not [b for b in scans if "observaciones.parquet" in b or "valores_num.parquet" in b]
+    assert any(b.startswith("Scan ExistingRDD") for b in re.split(r"\n\(\d+\) ", plan))
