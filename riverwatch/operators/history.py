@@ -107,34 +107,35 @@ def max_daily_rise(clean: DataFrame, series: DataFrame) -> DataFrame:
 def alert_episodes(clean: DataFrame, series: DataFrame, alturas: DataFrame) -> DataFrame:
     """Maximal runs of consecutive clean readings at or above the station's alert level.
 
-    Runs are first found inside per-(series, day) chunks; runs touching a
-    chunk edge are then stitched across consecutive days with readings, over
-    a table of runs rather than of readings.
+    Runs are first found inside per-(series, hour) chunks, so even a series
+    reporting every millisecond orders at most an hour of readings in one
+    task; runs touching a chunk edge are then stitched across consecutive
+    chunks with readings, over a table of runs rather than of readings.
     """
     a = (alturas.groupBy("unid").agg(F.max(F.when(F.col("estado") == "a", F.col("valor"))).alias("A"))
          .filter(F.col("A").isNotNull()))
     s = level_series_ids(series).join(a, "unid")
-    r = clean.join(s, "series_id").withColumn("_day", F.to_date("timestart")).withColumn(
+    r = clean.join(s, "series_id").withColumn("_chunk", F.date_trunc("hour", "timestart")).withColumn(
         "_above", F.col("valor").cast("double") >= F.col("A"))
-    wd = Window.partitionBy("series_id", "_day").orderBy("timestart", "id")
+    wd = Window.partitionBy("series_id", "_chunk").orderBy("timestart", "id")
     r = (r.withColumn("_prev_above", F.lag("_above").over(wd))
          .withColumn("_start", F.col("_above") & ~F.coalesce(F.col("_prev_above"), F.lit(False)))
          .withColumn("_run", F.sum(F.col("_start").cast("int")).over(wd)))
-    runs = (r.filter("_above").groupBy("series_id", "unid", "_day", "_run")
+    runs = (r.filter("_above").groupBy("series_id", "unid", "_chunk", "_run")
             .agg(F.min(F.struct("timestart", "id")).alias("_s"), F.max(F.struct("timestart", "id")).alias("_e"),
                  F.count(F.lit(1)).alias("n"), F.max("valor").alias("peak")))
-    edges = r.groupBy("series_id", "_day").agg(
+    edges = r.groupBy("series_id", "_chunk").agg(
         F.min(F.struct("timestart", "id")).alias("_dfirst"), F.max(F.struct("timestart", "id")).alias("_dlast"))
-    wdays = Window.partitionBy("series_id").orderBy("_day")
-    edges = edges.withColumn("_prev_day", F.lag("_day").over(wdays))
-    runs = runs.join(edges, ["series_id", "_day"])
+    wchunks = Window.partitionBy("series_id").orderBy("_chunk")
+    edges = edges.withColumn("_prev_chunk", F.lag("_chunk").over(wchunks))
+    runs = runs.join(edges, ["series_id", "_chunk"])
     runs = (runs.withColumn("_at_start", F.col("_s") == F.col("_dfirst"))
             .withColumn("_at_end", F.col("_e") == F.col("_dlast")))
-    wr = Window.partitionBy("series_id").orderBy("_day", "_run")
+    wr = Window.partitionBy("series_id").orderBy("_chunk", "_run")
     runs = (runs.withColumn("_prev_end", F.lag("_at_end").over(wr))
-            .withColumn("_prev_run_day", F.lag("_day").over(wr)))
+            .withColumn("_prev_run_chunk", F.lag("_chunk").over(wr)))
     joins_prev = (F.col("_at_start") & F.coalesce(F.col("_prev_end"), F.lit(False))
-                  & (F.col("_prev_run_day") == F.col("_prev_day")))
+                  & (F.col("_prev_run_chunk") == F.col("_prev_chunk")))
     runs = runs.withColumn("_episode", F.sum((~joins_prev).cast("int")).over(wr))
     ep = runs.groupBy("series_id", "unid", "_episode").agg(
         F.min("_s").alias("_s"), F.max("_e").alias("_e"), F.sum("n").alias("n"), F.max("peak").alias("peak"))
