@@ -308,3 +308,16 @@ def test_integer_properties_accept_digit_strings_with_white_space_only(spark):
     want = [5, 17, 42, None, None, None, None, None, None, None]
     assert [got[i][0] for i in range(len(values))] == want
     assert all(got[i][1] for i in range(len(values))) and got[len(values)] == (None, False)
+
+
+def test_threshold_drift_statuses(spark):
+    # Made-up thresholds: unchanged, drifted, from a stored 0, a key given twice, new and without history.
+    stored = spark.createDataFrame([(1, 5, 10.0), (1, 25, 8.0), (2, 5, 0.0), (3, 5, 4.0), (3, 5, 5.0), (4, 5, 1.0)],
+                                   "series_id long, percentil int, valor double")
+    fresh = spark.createDataFrame([(1, 5, 10.5, 100), (1, 25, 6.0, 100), (2, 5, 0.5, 10), (3, 5, 5.0, 7),
+                                   (5, 5, 2.0, 3)], "series_id long, percentil int, valor double, n long")
+    got = {(r["series_id"], r["percentil"]): r for r in P.threshold_drift(stored, fresh).collect()}
+    assert {k: r["status"] for k, r in got.items()} == {
+        (1, 5): "ok", (1, 25): "drifted", (2, 5): "drifted", (3, 5): "ok", (4, 5): "no_history", (5, 5): "new"}
+    assert got[(1, 25)]["rel_diff"] == -0.25 and got[(2, 5)]["rel_diff"] is None
+    assert got[(3, 5)]["stored"] == 5.0 and got[(4, 5)]["recomputed"] is None and got[(5, 5)]["stored"] is None
