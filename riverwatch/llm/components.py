@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riverwatch.session import stage
+from riverwatch.llm.frames import keep
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -31,7 +31,7 @@ def components(edges: DataFrame) -> DataFrame:
     writes its edges to the shared checkpoint folder, and the rounds end when a round leaves the edges as they were.
     """
     a, b = edges.columns
-    edges = stage(edges.where(F.col(a) != F.col(b))
+    edges = keep(edges.where(F.col(a) != F.col(b))
                   .select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct())
     state = None
     while True:
@@ -39,4 +39,4 @@ def components(edges: DataFrame) -> DataFrame:
         if new == state or not new[0]:
             return edges.select(F.col("a").alias("vertex"), F.col("b").alias("component")).union(
                 edges.select("b", "b").distinct())
-        state, edges = new, stage(_small_star(_large_star(edges)))
+        state, edges = new, keep(_small_star(_large_star(edges)))

@@ -13,10 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riverwatch.llm.frames import compute, pack, values
+from riverwatch.llm.frames import compute, keep, pack, values
 from riverwatch.llm.text_arrays import (ALPHANUMERIC, LOWER, SubstringHash, owners, sequence_hash, text_blocks, utf8,
                                         word_bounds)
-from riverwatch.session import stage
 
 WINDOW = 10
 # Benchmark text held in memory at once; a larger benchmark is searched in several passes.
@@ -136,6 +135,6 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, text: str = "text", it
     for k in range(passes):
         part = texts.where(F.pmod(F.xxhash64("item", "text"), F.lit(passes)) == k).toArrow()
         index = spark.sparkContext.broadcast(BenchmarkIndex(part["item"].to_pylist(), part["text"], window))
-        state = compute(stage(state) if k else state, lambda batch, index=index: _scan(index, batch, text),
+        state = compute(keep(state) if k else state, lambda batch, index=index: _scan(index, batch, text),
                         "n_words long, n_hit long, hits binary, items array<string>")
     return state.drop("hits")

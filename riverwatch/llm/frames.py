@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from riverwatch.session import new_work_dir
+
 
 def pack(df: DataFrame) -> DataFrame:
     """The rows as one struct column `row`, so that their names can't clash with computed columns."""
@@ -31,3 +33,13 @@ def compute(packed: DataFrame, function: Callable[[pa.RecordBatch], list[pa.Arra
 def values(batch: pa.RecordBatch, name: str) -> pa.Array:
     """One column of the packed rows."""
     return pc.struct_field(batch.column("row"), name)
+
+
+def keep(df: DataFrame) -> DataFrame:
+    """Write `df` once as compressed Parquet into the shared checkpoint folder and read it from there.
+
+    What follows neither computes the rows again nor depends on the executors that made them.
+    """
+    path = f"{new_work_dir(df.sparkSession, 'corpus')}/rows"
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

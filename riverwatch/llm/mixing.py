@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riverwatch.session import stage
+from riverwatch.llm.frames import keep
+
 
 WEIGHTS = (5, 2, 1)
 # Documents of one source that a task puts in order at a time.
@@ -62,7 +63,7 @@ def mix_sources(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sou
 
     A source is ordered in slices of a hash range, so one that holds most documents is spread over many tasks.
     """
-    sizes = stage(docs.select(F.col(doc_id).alias("id"), F.col(source).alias("source"),
+    sizes = keep(docs.select(F.col(doc_id).alias("id"), F.col(source).alias("source"),
                               word_count(F.col(text)).alias("size"),
                               F.xxhash64(F.lit(seed), F.col(doc_id)).alias("turn")))
     slices = max(1, sizes.count() // SLICE_ROWS)

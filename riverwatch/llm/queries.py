@@ -5,19 +5,78 @@ Every job takes (spark, folder) and applies one operator to its whole table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverwatch.llm.decontamination import benchmark_hits
+from riverwatch.llm.language import fit_languages, identify_language
 from riverwatch.llm.mixing import mix_sources
 from riverwatch.llm.near_duplicates import near_duplicates
+from riverwatch.llm.neighbours import nearest_neighbours
+from riverwatch.llm.page_text import main_text
+from riverwatch.llm.quality import fit_quality, score_quality
 from riverwatch.llm.repeated_passages import remove_repeated
+from riverwatch.llm.token_counts import UnigramCounter, token_counts
+from riverwatch.llm.toxicity import fit_toxicity, score_toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def _fold(doc_id: str, folds: int) -> Column:
+    """Number of the fold that a document is in, for holding some out."""
+    return F.pmod(F.crc32(F.col(doc_id).cast("string").cast("binary")), F.lit(folds))
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest rows of `embeddings`, by inner product, of every twentieth vector."""
+    return nearest_neighbours(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return main_text(_table(spark, folder, "pages")).select(
+        "row.page_id", "row.url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def document_tokens(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
+    """Tokens of every document under the vocabulary of a SentencePiece model file.
+
+    `model` defaults to piece_bpe_32k.model in the folder that the environment variable TOKENIZER_DIR names.
+    """
+    counter = UnigramCounter.from_file(model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return token_counts(_table(spark, folder, "documents"), counter).select("row.doc_id", "n_tokens")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability that each document is toxic, learned from two thirds of the labels; the others are held out."""
+    docs = _table(spark, folder, "documents")
+    model = fit_toxicity(docs.where(_fold("doc_id", 3) != 1), _table(spark, folder, "labels"))
+    return score_toxicity(docs, model).select(
+        "row.doc_id", (_fold("row.doc_id", 3) == 1).alias("held_out"), "score",
+        (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability that each document is good, learned from four fifths of the labels; the others are held out."""
+    docs = _table(spark, folder, "documents")
+    fitted = fit_quality(docs.where(_fold("doc_id", 5) != 0), _table(spark, folder, "labels"))
+    return score_quality(docs, fitted).select(
+        "row.doc_id", (_fold("row.doc_id", 5) == 0).alias("held_out"), "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from three quarters of those with a known language."""
+    docs = _table(spark, folder, "documents")
+    model = fit_languages(docs.where(_fold("doc_id", 4) != 2))
+    return identify_language(docs, model).select(
+        "row.doc_id", (_fold("row.doc_id", 4) == 2).alias("held_out"), "lang_pred", "score")
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words that a mix weighted 5, 2, 1 over the sources takes from every document."""
     return mix_sources(_table(spark, folder, "documents"))

@@ -19,9 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riverwatch.llm.frames import compute, pack, values
+from riverwatch.llm.frames import compute, keep, pack, values
 from riverwatch.llm.text_arrays import SubstringHash, owners, text_blocks
-from riverwatch.session import stage
 
 LENGTH = 200
 ANCHOR = 32
@@ -112,25 +111,25 @@ def repeated_places(docs: DataFrame, text: str = "text", length: int = LENGTH) -
     """Where repeated windows start: (mark_a, mark_b, start, n) for n windows from byte `start` of a text."""
     texts = _marked(docs.where(F.octet_length(text) >= length).select(F.col(text).alias("text")), "text")
     places = "mark_a long, mark_b int, start long"
-    runs = stage(texts.select("text", *_TEXT).mapInArrow(
+    runs = keep(texts.select("text", *_TEXT).mapInArrow(
         lambda batches: _runs(batches, length), places + ", n long, key long, body long"))
     keys = (runs.groupBy("key").agg(F.count(F.lit(1)).alias("rows"), F.min("body").alias("low"),
                                     F.max("body").alias("high"))
             .where("rows > 1").select("key", (F.col("low") < F.col("high")).alias("mixed")))
-    runs = stage(runs.join(keys, "key"))
-    kinds = stage(runs.groupBy("key", "body", "mixed").agg(
+    runs = keep(runs.join(keys, "key"))
+    kinds = keep(runs.groupBy("key", "body", "mixed").agg(
         F.count(F.lit(1)).alias("rows"), F.min(F.struct(*_TEXT, "start", "n")).alias("at")))
     whole = runs.join(kinds.where("rows > 1").select("key", "body"), ["key", "body"]).select(*_TEXT, "start", "n")
     mixed = (kinds.where("mixed").select("at.*", "key", (F.col("rows") == 1).alias("once"))
              .groupBy(*_TEXT).agg(F.collect_list(F.struct("start", "n", "key", "once")).alias("runs")))
-    windows = stage(texts.dropDuplicates(_TEXT).join(mixed, _TEXT).select("text", *_TEXT, "runs").mapInArrow(
+    windows = keep(texts.dropDuplicates(_TEXT).join(mixed, _TEXT).select("text", *_TEXT, "runs").mapInArrow(
         lambda batches: _windows(batches, length), places + ", key long, window long, once boolean"))
     twice = windows.groupBy("key", "window").count().where("count > 1").select("key", "window")
     single = windows.where("once").join(twice, ["key", "window"]).select(*_TEXT, "start", F.lit(1).cast("long").alias("n"))
     return whole.union(single)
 
 
-def _cut(batch: pa.RecordBatch, text: str, length: int) -> list[pa.Array]:
+def _cut(batch: pa.RecordBatch, text: str, length: int, as_text: bool) -> list[pa.Array]:
     n_bytes, n_removed, n_spans, kept = [], [], [], []
     for first, last, data, offsets in text_blocks(values(batch, text)):
         row, runs = _spread(batch.column("places"), first, last)
@@ -144,20 +143,21 @@ def _cut(batch: pa.RecordBatch, text: str, length: int) -> list[pa.Array]:
             n_bytes.append(b - a)
             n_removed.append(int(cut.sum()))
             n_spans.append(int(cut[:1].sum() + (cut[1:] & ~cut[:-1]).sum()))
-            kept.append(data[a:b][~cut].tobytes())
-    return [*(pa.array(x, pa.int64()) for x in (n_bytes, n_removed, n_spans)), pa.array(kept, pa.binary())]
+            rest = data[a:b][~cut].tobytes()
+            kept.append(rest.decode("utf-8", "ignore") if as_text else rest)
+    return [*(pa.array(x, pa.int64()) for x in (n_bytes, n_removed, n_spans)), pa.array(kept, pa.string() if as_text else pa.binary())]
 
 
-def remove_repeated(docs: DataFrame, text: str = "text", length: int = LENGTH) -> DataFrame:
+def remove_repeated(docs: DataFrame, text: str = "text", length: int = LENGTH, as_text: bool = False) -> DataFrame:
     """Documents without the bytes of any `length`-byte string that also starts at another place of the corpus.
 
     Every occurrence goes, the first included; places in the same document count, matches never cross documents, and
     strings are judged on the input. Returns the whole documents in column `row`, with n_bytes, n_removed, n_spans
-    (removed runs) and `kept`, the remaining UTF-8 bytes, in which a character may be cut. A null or empty text has
-    no bytes.
+    (removed runs) and `kept`, the remaining UTF-8 bytes; with `as_text`, as a string without characters that were cut.
+    A null or empty text has no bytes.
     """
     marked = _marked(docs.select(F.struct("*").alias("row")).withColumn("text", F.col(f"row.{text}")), "text").drop("text")
     places = (repeated_places(docs, text, length).groupBy(*_TEXT)
               .agg(F.collect_list(F.struct("start", "n")).alias("places")))
-    return compute(marked.join(places, _TEXT, "left"), lambda batch: _cut(batch, text, length),
-                   "n_bytes long, n_removed long, n_spans long, kept binary")
+    return compute(marked.join(places, _TEXT, "left"), lambda batch: _cut(batch, text, length, as_text),
+                   f"n_bytes long, n_removed long, n_spans long, kept {'string' if as_text else 'binary'}")
