@@ -111,7 +111,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", tex
     Three quarters of them, told by their ids, are counted and the others calibrate the scores. Without labels every
     text scores 0.5.
     """
-    part = F.pmod(F.xxhash64("id"), F.lit(4))
+    part = F.pmod(F.xxhash64(F.lit("calibration"), "id"), F.lit(4))
     docs = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
     labels = labels.where(F.col(label).isNotNull()).select(
         F.col(doc_id).alias("id"), F.col(label).cast("long").alias("label"))
