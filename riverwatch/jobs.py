@@ -44,6 +44,8 @@ HISTORY_END = datetime(2026, 11, 24, tzinfo=timezone.utc)
 
 
 def _t(spark: SparkSession, tables_dir: str) -> Tables:
+    """The tables of a folder, in a session whose days, hours and time texts are UTC."""
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     return Tables(spark, tables_dir)
 
 
@@ -489,11 +491,16 @@ def reach_import_from_map(spark, tables_dir):
 
 
 def map_state(spark, tables_dir, as_of=REPORT_AS_OF):
-    """Refresh the map features from the latest-value layers (fails on a feature without a match)."""
+    """Refresh the map features from the latest-value layers, write them as GeoJSON and return them.
+
+    Fails on a feature without a match before anything is written.
+    """
     t = _t(spark, tables_dir)
     layers = C.latest_layers(C.condition_report(t, default_params(as_of)))
     M.log_missing_series(GJ.parse_features(t.mapa_features))
-    return M.refresh_map(t.mapa_features, layers)
+    refreshed = stage(M.refresh_map(t.mapa_features, layers))
+    GJ.write_features(refreshed.orderBy("pos").select("feature"), new_work_dir(spark, "reach-map-geojson"))
+    return refreshed
 
 
 def geojson_export(spark, tables_dir, as_of=REPORT_AS_OF):

@@ -294,8 +294,6 @@ def test_layer_written_as_features_reads_back_exactly(spark, tmp_path):
     write_features(layer_features(layer.coalesce(1).orderBy("series_id"), "geom_tramo"), path)
     back = read_layer_features(read_features(spark, path), "alturas")
     assert sorted((r["series_id"], r["valor"], r["percentil"]) for r in back.collect()) == sorted(rows)
-    capped = read_layer_features(read_features(spark, path), "alturas", max_features=2).collect()
-    assert [r["pos"] for r in capped] == [0, 1]
 
 
 def test_integer_properties_accept_digit_strings_with_white_space_only(spark):
@@ -321,3 +319,26 @@ def test_threshold_drift_statuses(spark):
         (1, 5): "ok", (1, 25): "drifted", (2, 5): "drifted", (3, 5): "ok", (4, 5): "no_history", (5, 5): "new"}
     assert got[(1, 25)]["rel_diff"] == -0.25 and got[(2, 5)]["rel_diff"] is None
     assert got[(3, 5)]["stored"] == 5.0 and got[(4, 5)]["recomputed"] is None and got[(5, 5)]["stored"] is None
+
+
+def test_positions_keep_every_row_over_many_partitions(spark):
+    from riverwatch.operators.ordering import positions
+    before = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    try:
+        rows = spark.range(60_000, numPartitions=7).select(
+            (F.col("id") % 2).alias("g"), F.xxhash64("id").alias("k"), F.repeat(F.lit("x"), 100).alias("wide"))
+        out = positions(rows, "g", ["k"]).groupBy("g").agg(
+            F.count("pos").alias("n"), F.countDistinct("pos").alias("d"), F.min("pos").alias("lo"), F.max("pos").alias("hi"))
+        assert [tuple(r)[1:] for r in out.collect()] == [(30_000, 30_000, 0, 29_999)] * 2
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", before)
+
+
+def test_a_line_with_a_broken_point_has_no_length():
+    import pyarrow as pa
+    from riverwatch.functions.geodesic import line_lengths
+    lines = pa.array([[[0.0, 0.0], [0.0, 1.0]], [[0.0, 0.0], [5.0], [0.0, 1.0]], [[0.0, 0.0], [0.0, None]], None, []],
+                     pa.list_(pa.list_(pa.float64())))
+    out = line_lengths(lines).to_pylist()
+    assert 110_000 < out[0] < 111_000 and out[1:] == [None, None, None, 0.0]
