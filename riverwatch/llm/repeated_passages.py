@@ -16,16 +16,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riverwatch.llm.frames import compute, keep, pack, values
-from riverwatch.llm.text_arrays import SubstringHash, owners, text_blocks
+from riverwatch.llm.text_arrays import SubstringHash, mix, owners, text_blocks
 
 LENGTH = 200
 ANCHOR = 32
 _PLACE_BITS = np.uint64(24)
 _PIECE_BYTES = 1 << 20
+# Runs filed under one substring whose windows a task compares at a time; more are shared out by window hash.
+GROUP_RUNS = 10_000
 _TEXT = ["mark_a", "mark_b"]
 
 
@@ -85,21 +87,63 @@ def _spread(lists: pa.Array, first: int, last: int) -> tuple[np.ndarray, dict[st
 
 
 def _windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Every window of the listed runs."""
+    """Hashes of all windows of the listed runs, a row for each run and share of its hashes."""
     for batch in batches:
         marks = [batch.column(name).to_numpy() for name in _TEXT]
         for first, last, data, offsets in text_blocks(batch.column("text"), _PIECE_BYTES):
             row, runs = _spread(batch.column("runs"), first, last)
             n = runs["n"].astype(np.int64)
-            inside = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-            starts = np.repeat(runs["start"], n) + inside
-            at = np.repeat(offsets[row], n) + starts
+            run = np.repeat(np.arange(len(n)), n)
+            starts = runs["start"][run] + np.arange(len(run)) - np.repeat(np.cumsum(n) - n, n)
+            at = offsets[row][run] + starts
             hashes = SubstringHash(data).of(at, at + length)
+            share = (hashes % runs["shares"][run].astype(np.uint64)).astype(np.int64)
+            order = np.lexsort((share, run))
+            run, share = run[order], share[order]
+            new = np.flatnonzero(np.concatenate([[True], (run[1:] != run[:-1]) | (share[1:] != share[:-1])])) if len(run) else run
+            bounds = pa.array(np.append(new, len(run)).astype(np.int32))
+            own = run[new]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(mark[first + np.repeat(row, n)]) for mark in marks]
-                + [pa.array(starts), pa.array(np.repeat(runs["key"], n)), pa.array(hashes.view(np.int64)),
-                   pa.array(np.repeat(runs["once"], n))],
-                names=[*_TEXT, "start", "key", "window", "once"])
+                [*(pa.array(mark[first + row[own]]) for mark in marks), pa.array(runs["key"][own]), pa.array(share[new]),
+                 pa.array(runs["once"][own]), pa.ListArray.from_arrays(bounds, pa.array(starts[order])),
+                 pa.ListArray.from_arrays(bounds, pa.array(hashes[order].view(np.int64)))],
+                names=[*_TEXT, "key", "share", "once", "starts", "windows"])
+
+
+def _twice(rows: pa.Table) -> pa.RecordBatch:
+    """Places of windows that occur twice among whole groups of equal (key, share), neighbours joined."""
+    rows = rows.combine_chunks()
+    windows, starts = (rows[name].combine_chunks() for name in ("windows", "starts"))
+    row = np.repeat(np.arange(len(rows)), windows.value_lengths().to_numpy())
+    hashes, starts = windows.flatten().to_numpy().view(np.uint64), starts.flatten().to_numpy()
+    hashes = mix(hashes ^ mix(rows["key"].to_numpy().view(np.uint64)[row]))
+    _, place, count = np.unique(hashes, return_inverse=True, return_counts=True)
+    found = np.flatnonzero((count[place] > 1) & rows["once"].to_numpy()[row])
+    row, starts = row[found], starts[found]
+    new = np.concatenate([[True], (row[1:] != row[:-1]) | (starts[1:] != starts[:-1] + 1)]) if len(row) else np.empty(0, bool)
+    new = np.flatnonzero(new)
+    return pa.RecordBatch.from_arrays(
+        [*(pa.array(rows[name].to_numpy()[row[new]]) for name in _TEXT), pa.array(starts[new]),
+         pa.array(np.diff(np.append(new, len(row))))], names=[*_TEXT, "start", "n"])
+
+
+def _matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Repeated windows of rows sorted by (key, share); a group cut by a batch waits for its rest."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        key, share = (batch.column(name).to_numpy() for name in ("key", "share"))
+        turns = np.flatnonzero((key[1:] != key[:-1]) | (share[1:] != share[:-1])) + 1
+        if waiting:
+            last = waiting[-1].slice(waiting[-1].num_rows - 1)
+            if (last.column("key")[0].as_py(), last.column("share")[0].as_py()) != (key[0], share[0]):
+                yield _twice(pa.Table.from_batches(waiting))
+                waiting = []
+        if len(turns):
+            yield _twice(pa.Table.from_batches([*waiting, batch.slice(0, turns[-1])]))
+            waiting, batch = [], batch.slice(turns[-1])
+        waiting.append(batch)
+    if waiting:
+        yield _twice(pa.Table.from_batches(waiting))
 
 
 def _marked(docs: DataFrame, text: str) -> DataFrame:
@@ -115,18 +159,18 @@ def repeated_places(docs: DataFrame, text: str = "text", length: int = LENGTH) -
         lambda batches: _runs(batches, length), places + ", n long, key long, body long"))
     keys = (runs.groupBy("key").agg(F.count(F.lit(1)).alias("rows"), F.min("body").alias("low"),
                                     F.max("body").alias("high"))
-            .where("rows > 1").select("key", (F.col("low") < F.col("high")).alias("mixed")))
-    runs = keep(runs.join(keys, "key"))
-    kinds = keep(runs.groupBy("key", "body", "mixed").agg(
-        F.count(F.lit(1)).alias("rows"), F.min(F.struct(*_TEXT, "start", "n")).alias("at")))
-    whole = runs.join(kinds.where("rows > 1").select("key", "body"), ["key", "body"]).select(*_TEXT, "start", "n")
-    mixed = (kinds.where("mixed").select("at.*", "key", (F.col("rows") == 1).alias("once"))
-             .groupBy(*_TEXT).agg(F.collect_list(F.struct("start", "n", "key", "once")).alias("runs")))
-    windows = keep(texts.dropDuplicates(_TEXT).join(mixed, _TEXT).select("text", *_TEXT, "runs").mapInArrow(
-        lambda batches: _windows(batches, length), places + ", key long, window long, once boolean"))
-    twice = windows.groupBy("key", "window").count().where("count > 1").select("key", "window")
-    single = windows.where("once").join(twice, ["key", "window"]).select(*_TEXT, "start", F.lit(1).cast("long").alias("n"))
-    return whole.union(single)
+            .where("rows > 1").select("key", "rows", (F.col("low") < F.col("high")).alias("mixed")))
+    alike = Window.partitionBy("key", "body")
+    runs = keep(runs.join(keys, "key").withColumn("times", F.count(F.lit(1)).over(alike)))
+    whole = runs.where("times > 1").select(*_TEXT, "start", "n")
+    mixed = (runs.where("mixed").groupBy("key", "body", "times", "rows").agg(F.min(F.struct(*_TEXT, "start", "n")).alias("at"))
+             .select("at.*", "key", (F.col("times") == 1).alias("once"), F.ceil(F.col("rows") / GROUP_RUNS).alias("shares"))
+             .groupBy(*_TEXT).agg(F.collect_list(F.struct("start", "n", "key", "once", "shares")).alias("runs")))
+    windows = texts.dropDuplicates(_TEXT).join(mixed, _TEXT).select("text", *_TEXT, "runs").mapInArrow(
+        lambda batches: _windows(batches, length),
+        "mark_a long, mark_b int, key long, share long, once boolean, starts array<long>, windows array<long>")
+    return whole.union(windows.repartition("key", "share").sortWithinPartitions("key", "share")
+                       .mapInArrow(_matches, places + ", n long"))
 
 
 def _cut(batch: pa.RecordBatch, text: str, length: int, as_text: bool) -> list[pa.Array]:
