@@ -86,6 +86,15 @@ def _spread(lists: pa.Array, first: int, last: int) -> tuple[np.ndarray, dict[st
         field.name: flat.field(k).to_numpy(zero_copy_only=False) for k, field in enumerate(flat.type)}
 
 
+def _steps(bounds: pa.Array, starts: np.ndarray, new: np.ndarray) -> pa.Array:
+    """Places of each row's windows behind its first one; none where they follow each other without a gap."""
+    n = np.diff(bounds.to_numpy())
+    steps = starts - np.repeat(starts[new], n)
+    gaps = steps[bounds.to_numpy()[1:] - 1] != n - 1
+    ends = np.concatenate([[0], np.cumsum(np.where(gaps, n, 0))]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(steps[np.repeat(gaps, n)].astype(np.int32)))
+
+
 def _windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Hashes of all windows of the listed runs, a row for each run and share of its hashes."""
     for batch in batches:
@@ -105,17 +114,21 @@ def _windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
             own = run[new]
             yield pa.RecordBatch.from_arrays(
                 [*(pa.array(mark[first + row[own]]) for mark in marks), pa.array(runs["key"][own]), pa.array(share[new]),
-                 pa.array(runs["once"][own]), pa.ListArray.from_arrays(bounds, pa.array(starts[order])),
+                 pa.array(runs["once"][own]), pa.array(starts[order][new]), _steps(bounds, starts[order], new),
                  pa.ListArray.from_arrays(bounds, pa.array(hashes[order].view(np.int64)))],
-                names=[*_TEXT, "key", "share", "once", "starts", "windows"])
+                names=[*_TEXT, "key", "share", "once", "start", "steps", "windows"])
 
 
 def _twice(rows: pa.Table) -> pa.RecordBatch:
     """Places of windows that occur twice among whole groups of equal (key, share), neighbours joined."""
     rows = rows.combine_chunks()
-    windows, starts = (rows[name].combine_chunks() for name in ("windows", "starts"))
-    row = np.repeat(np.arange(len(rows)), windows.value_lengths().to_numpy())
-    hashes, starts = windows.flatten().to_numpy().view(np.uint64), starts.flatten().to_numpy()
+    windows, steps = (rows[name].combine_chunks() for name in ("windows", "steps"))
+    n = windows.value_lengths().to_numpy()
+    row = np.repeat(np.arange(len(rows)), n)
+    starts = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
+    starts[(steps.value_lengths().to_numpy() > 0)[row]] = steps.flatten().to_numpy()
+    starts += rows["start"].to_numpy()[row]
+    hashes = windows.flatten().to_numpy().view(np.uint64)
     hashes = mix(hashes ^ mix(rows["key"].to_numpy().view(np.uint64)[row]))
     _, place, count = np.unique(hashes, return_inverse=True, return_counts=True)
     found = np.flatnonzero((count[place] > 1) & rows["once"].to_numpy()[row])
@@ -168,7 +181,7 @@ def repeated_places(docs: DataFrame, text: str = "text", length: int = LENGTH) -
              .groupBy(*_TEXT).agg(F.collect_list(F.struct("start", "n", "key", "once", "shares")).alias("runs")))
     windows = texts.dropDuplicates(_TEXT).join(mixed, _TEXT).select("text", *_TEXT, "runs").mapInArrow(
         lambda batches: _windows(batches, length),
-        "mark_a long, mark_b int, key long, share long, once boolean, starts array<long>, windows array<long>")
+        "mark_a long, mark_b int, key long, share long, once boolean, start long, steps array<int>, windows array<long>")
     return whole.union(windows.repartition("key", "share").sortWithinPartitions("key", "share")
                        .mapInArrow(_matches, places + ", n long"))
 
