@@ -231,11 +231,11 @@ def _checked(spark, tables_dir, as_of):
 
 
 def observations_load(spark, tables_dir, as_of=REPORT_AS_OF):
-    """Validate observations, drop exact repeats, write the clean table (partitioned by day) and return it."""
+    """Validate observations, drop exact repeats, write clean and quarantined rows, and return the clean ones."""
     t, checked = _checked(spark, tables_dir, as_of)
-    target = new_work_dir(spark, "observations-clean")
-    O.write_clean_table(O.clean_observations(checked), target)
-    return spark.read.parquet(target).select("obs_id", "series_id", "timestart", "timeend", "valor")
+    target = new_work_dir(spark, "observations-checked")
+    O.write_checked_table(checked, target)
+    return O.read_checked_table(spark, target)
 
 
 def observations_quarantine(spark, tables_dir, as_of=REPORT_AS_OF):
@@ -409,12 +409,16 @@ def longest_line(spark, tables_dir):
     return G.longest_line(_t(spark, tables_dir).tramos_import)
 
 
-def reach_load(spark, tables_dir):
-    """Build reach rows from the imported geometries and append them to a reach table in the work folder."""
+def reach_load(spark, tables_dir, target=None):
+    """Build reach rows from the imported geometries, append them to the reach table `target` and return that table.
+
+    Nothing is appended if a reach is in the table already. Without `target`, a new table in the work folder is filled.
+    """
     t = _t(spark, tables_dir)
     rows = G.reach_rows(G.longest_line(t.tramos_import))
-    target = new_work_dir(spark, "reaches")
-    spark.createDataFrame([], TABLES["tramos"]).write.mode("overwrite").parquet(target)
+    if target is None:
+        target = new_work_dir(spark, "reaches")
+        spark.createDataFrame([], TABLES["tramos"]).write.mode("overwrite").parquet(target)
     G.append_reaches(rows, target, spark)
     return spark.read.schema(TABLES["tramos"]).parquet(target)
 

@@ -79,21 +79,24 @@ def level_series_ids(series: DataFrame) -> DataFrame:
 def max_daily_rise(clean: DataFrame, series: DataFrame) -> DataFrame:
     """Steepest rise v(t2) - v(t1) with t1 < t2 <= t1 + 24 h per level series (ties: earliest t2, then t1).
 
-    Each reading is placed in the chunk of its own UTC day (as a possible t2)
-    and copied into the next day's chunk (as a possible t1 only), so every
-    pair lies in one chunk of at most two days; a range window then finds,
-    for every t2, the lowest earlier value within 24 hours.
+    Each reading is placed in the chunk of its own UTC day and copied, moved
+    by 24 hours, into the next day's chunk. The earlier readings within 24
+    hours of a t2 are then those before it on its own day and the moved ones
+    not before it, so two running minima find the lowest in linear time.
     """
     c = clean.join(level_series_ids(series).select("series_id"), "series_id", "left_semi")
     c = c.select("series_id", "timestart", F.col("valor").cast("double").alias("valor"),
                  F.to_date("timestart").alias("_day"))
-    own = c.withColumn("_chunk", F.col("_day")).withColumn("_t2", F.lit(True))
-    halo = c.withColumn("_chunk", F.date_add("_day", 1)).withColumn("_t2", F.lit(False))
-    u = own.unionByName(halo).withColumn("_us", F.unix_micros("timestart"))
-    w = (Window.partitionBy("series_id", "_chunk").orderBy("_us")
-         .rangeBetween(-MICROS_PER_DAY, -1))
-    best_t1 = F.min(F.struct(F.col("valor").alias("v"), F.col("timestart").alias("t"))).over(w)
-    pairs = (u.withColumn("_b", best_t1).filter(F.col("_t2") & F.col("_b").isNotNull())
+    us = F.unix_micros("timestart")
+    own = c.withColumns({"_chunk": F.col("_day"), "_us": us, "_own": F.lit(True)})
+    moved = c.withColumns({"_chunk": F.date_add("_day", 1), "_us": us + MICROS_PER_DAY, "_own": F.lit(False)})
+    chunk, start = Window.partitionBy("series_id", "_chunk"), Window.unboundedPreceding
+    reading = F.struct(F.col("valor").alias("v"), F.col("timestart").alias("t"))
+    same_day = F.min(F.when(F.col("_own"), reading)).over(chunk.orderBy("_us").rangeBetween(start, -1))
+    day_before = F.min(F.when(~F.col("_own"), reading)).over(
+        chunk.orderBy(F.desc("_us")).rangeBetween(start, Window.currentRow))
+    pairs = (own.unionByName(moved).withColumns({"_same": same_day, "_before": day_before})
+             .withColumn("_b", F.least("_same", "_before")).filter(F.col("_own") & F.col("_b").isNotNull())
              .select("series_id", (F.col("valor") - F.col("_b")["v"]).alias("rise"),
                      F.col("_b")["t"].alias("t1"), F.col("timestart").alias("t2")))
     # Greatest rise, then earliest t2, then earliest t1: maximise (rise, -t2, -t1).

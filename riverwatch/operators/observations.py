@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverwatch.functions.values import ts_lit
@@ -106,13 +106,17 @@ def readings_in_window(t: Tables, lo: datetime, hi: datetime) -> DataFrame:
 
 
 def long_rows_full(t: Tables, params: ReportParams, kinds=(LEVEL, DISCHARGE), require_named_reach: bool = True,
-                   via_view: bool = False) -> DataFrame:
-    """Long rows with their network table name and observation id; every join multiplicity kept."""
+                   via_view: bool = False, narrow_values: bool = True) -> DataFrame:
+    """Long rows with their network table name and observation id; every join multiplicity kept.
+
+    `narrow_values` looks up the id range of the window's observations now; a plan that is kept for later readings
+    must not.
+    """
     scope = series_scope(t, params, kinds, require_named_reach, via_view)
     o = t.observaciones
     o = o.filter((o["timestart"] >= ts_lit(params.lo)) & (o["timeend"] <= ts_lit(params.hi)))
     o = o.join(scope, "series_id", "inner")
-    v = values_in_id_range(t.valores_num, o)
+    v = values_in_id_range(t.valores_num, o) if narrow_values else t.valores_num
     rows = o.join(v, o["id"] == v["obs_id"], "inner")
     nets = station_networks(t, params, via_view)
     return (rows.join(nets, "unid", "inner")
@@ -124,9 +128,11 @@ def long_rows(t: Tables, params: ReportParams, **kw) -> DataFrame:
     return long_rows_full(t, params, **kw).select("unid", "timestart", "series_id", "var_id", "valor")
 
 
-def station_level_rows(t: Tables, params: ReportParams, via_view: bool = False) -> DataFrame:
+def station_level_rows(t: Tables, params: ReportParams, via_view: bool = False,
+                       narrow_values: bool = True) -> DataFrame:
     """Level rows of stations having a reach (named or not), with network multiplicity."""
-    return long_rows_full(t, params, kinds=(LEVEL,), require_named_reach=False, via_view=via_view)
+    return long_rows_full(t, params, kinds=(LEVEL,), require_named_reach=False, via_view=via_view,
+                          narrow_values=narrow_values)
 
 
 def with_variable_name(rows: DataFrame, t: Tables) -> DataFrame:
@@ -160,10 +166,6 @@ def checked_observations(obs: DataFrame, values: DataFrame, series: DataFrame, a
     return j.select(o["id"].alias("obs_id"), "series_id", "timestart", "timeend", "valor", reason.alias("reason"))
 
 
-def clean_observations(checked: DataFrame) -> DataFrame:
-    return checked.filter(F.col("reason").isNull()).select("obs_id", "series_id", "timestart", "timeend", "valor")
-
-
 def quarantined_observations(checked: DataFrame, obs: DataFrame, values: DataFrame) -> DataFrame:
     """Failed observations plus values that belong to no observation ('orphan_value')."""
     bad = checked.filter(F.col("reason").isNotNull()).select("obs_id", "series_id", "timestart", "timeend", "reason")
@@ -175,13 +177,21 @@ def quarantined_observations(checked: DataFrame, obs: DataFrame, values: DataFra
     return bad.unionByName(orphans)
 
 
-def write_clean_table(clean: DataFrame, path: str) -> None:
-    """Write the clean observation values partitioned by UTC day, so reports can prune by date.
+def write_checked_table(checked: DataFrame, path: str) -> None:
+    """Write checked observations in one pass: `status=clean` and, with their reason, `status=quarantined`.
 
-    Rows are range-partitioned by (day, id): a busy day is split over several
-    tasks and quiet days share one, and adaptive execution sizes the
-    partitions, so files stay near the target size at any volume.
+    Both parts are partitioned by UTC day, so reports can prune by date. Rows are range-partitioned by (status, day,
+    id): a busy day is split over several tasks and quiet days share one, and adaptive execution sizes the partitions,
+    so files stay near the target size at any volume.
     """
-    (clean.withColumn("day", F.to_date("timestart"))
-     .repartitionByRange("day", "obs_id")
-     .write.mode("overwrite").partitionBy("day").parquet(path))
+    (checked.withColumn("status", F.when(F.col("reason").isNull(), "clean").otherwise("quarantined"))
+     .withColumn("day", F.to_date("timestart"))
+     .repartitionByRange("status", "day", "obs_id")
+     .write.mode("overwrite").partitionBy("status", "day").parquet(path))
+
+
+def read_checked_table(spark: SparkSession, path: str, status: str = "clean") -> DataFrame:
+    """The clean or the quarantined observations that `write_checked_table` wrote."""
+    fields = "obs_id long, series_id long, timestart timestamp, timeend timestamp, valor float, reason string"
+    rows = spark.read.schema(f"{fields}, status string, day date").parquet(path).where(F.col("status") == status)
+    return rows.drop("status", "day", *(["reason"] if status == "clean" else []))

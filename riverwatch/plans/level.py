@@ -30,8 +30,11 @@ def station_trend(rows: DataFrame) -> DataFrame:
     return L.trend_by_station(rows, latest)
 
 
-def level_report(t: Tables, params: ReportParams, via_view: bool = False) -> DataFrame:
-    rows = stage(station_level_rows(t, params, via_view))
+def level_report(t: Tables, params: ReportParams, via_view: bool = False, recompute: bool = False) -> DataFrame:
+    """The report; with `recompute`, as a plan that holds no rows and reads the tables whenever it runs."""
+    rows = station_level_rows(t, params, via_view, narrow_values=not recompute)
+    if not recompute:
+        rows = stage(rows)
     summary = L.series_summary(rows)
     series_text = L.series_timeseries(rows)
     states = with_alert_state(station_trend(rows), t.alturas_alerta)
@@ -57,11 +60,18 @@ def level_report(t: Tables, params: ReportParams, via_view: bool = False) -> Dat
 
 def register_level_view(spark: SparkSession, t: Tables, params: ReportParams,
                         name: str = "ultimas_alturas_tramos") -> DataFrame:
-    """Register the level report (stations read through the station view) as a temporary view.
+    """Register the level report (stations read through the station view) as a temporary view, and read it.
 
-    The view stores the plan, not rows, so every read recomputes it from the tables.
+    The view stores the plan, not rows, so every read recomputes it from the tables. `read_level_view` also sees files
+    that were added to or replaced in the tables since.
     """
-    level_report(t, params, via_view=True).createOrReplaceTempView(name)
+    level_report(t, params, via_view=True, recompute=True).createOrReplaceTempView(name)
+    return read_level_view(spark, name)
+
+
+def read_level_view(spark: SparkSession, name: str = "ultimas_alturas_tramos") -> DataFrame:
+    """The report of the view over the tables' files as they are now."""
+    spark.catalog.refreshTable(name)
     return spark.table(name)
 
 
