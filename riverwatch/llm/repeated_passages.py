@@ -168,13 +168,14 @@ def repeated_places(docs: DataFrame, text: str = "text", length: int = LENGTH) -
     """Where repeated windows start: (mark_a, mark_b, start, n) for n windows from byte `start` of a text."""
     texts = _marked(docs.where(F.octet_length(text) >= length).select(F.col(text).alias("text")), "text")
     places = "mark_a long, mark_b int, start long"
-    runs = keep(texts.select("text", *_TEXT).mapInArrow(
-        lambda batches: _runs(batches, length), places + ", n long, key long, body long"))
-    keys = (runs.groupBy("key").agg(F.count(F.lit(1)).alias("rows"), F.min("body").alias("low"),
-                                    F.max("body").alias("high"))
-            .where("rows > 1").select("key", "rows", (F.col("low") < F.col("high")).alias("mixed")))
+    runs = texts.select("text", *_TEXT).mapInArrow(
+        lambda batches: _runs(batches, length), places + ", n long, key long, body long")
+    # Both windows use one shuffle and one sort; their groups spill to disk.
+    filed = Window.partitionBy("key").orderBy("body").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     alike = Window.partitionBy("key", "body")
-    runs = keep(runs.join(keys, "key").withColumn("times", F.count(F.lit(1)).over(alike)))
+    runs = keep(runs.withColumns({"rows": F.count(F.lit(1)).over(filed),
+                                  "mixed": F.min("body").over(filed) < F.max("body").over(filed)})
+                .where("rows > 1").withColumn("times", F.count(F.lit(1)).over(alike)))
     whole = runs.where("times > 1").select(*_TEXT, "start", "n")
     mixed = (runs.where("mixed").groupBy("key", "body", "times", "rows").agg(F.min(F.struct(*_TEXT, "start", "n")).alias("at"))
              .select("at.*", "key", (F.col("times") == 1).alias("once"), F.ceil(F.col("rows") / GROUP_RUNS).alias("shares"))
