@@ -18,7 +18,7 @@ from riverwatch.llm.neighbours import nearest_neighbours
 from riverwatch.llm.page_text import main_text
 from riverwatch.llm.quality import fit_quality, score_quality
 from riverwatch.llm.repeated_passages import remove_repeated
-from riverwatch.llm.token_counts import UnigramCounter, token_counts
+from riverwatch.llm.token_counts import counter_from_file, token_counts
 from riverwatch.llm.toxicity import fit_toxicity, score_toxicity
 
 
@@ -47,7 +47,7 @@ def document_tokens(spark: SparkSession, folder: str, model: str | None = None)
 
     `model` defaults to piece_bpe_32k.model in the folder that the environment variable TOKENIZER_DIR names.
     """
-    counter = UnigramCounter.from_file(model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    counter = counter_from_file(model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     return token_counts(_table(spark, folder, "documents"), counter).select("row.doc_id", "n_tokens")
 
 

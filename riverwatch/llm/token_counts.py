@@ -1,8 +1,10 @@
-"""Number of tokens of texts under a unigram vocabulary, without building the tokens.
+"""Number of tokens of texts under the vocabulary of a subword tokenizer.
 
-An Aho-Corasick automaton over UTF-8 bytes finds all vocabulary pieces that end at a place. Dynamic programming keeps
-the best score up to each place and the number of pieces behind it. Words are independent, as no piece goes on past the
-start of a blank, so each distinct word of a batch is counted once, all words side by side.
+Words are independent, as no piece goes on past the start of a blank, so each distinct word of a batch is counted once.
+Byte-pair vocabularies rank merges instead of scoring pieces, so their words are merged in the order of the model file.
+
+For unigram vocabularies no tokens are built. An Aho-Corasick automaton over UTF-8 bytes finds all vocabulary pieces that end at a place. Dynamic programming keeps
+the best score up to each place and the number of pieces behind it, for all words side by side.
 """
 
 from __future__ import annotations
@@ -28,6 +30,8 @@ class UnigramCounter:
     unigram tokenizers.
     """
 
+    by_word = True
+
     def __init__(self, pieces: list[tuple[str, float]]):
         words = {piece.replace(BLANK, " ").encode(): score for piece, score in pieces if piece}
         inner = [w for w in words if b" " in w.lstrip(b" ")]
@@ -62,15 +66,6 @@ class UnigramCounter:
                 self.step[node, byte] = child
                 queue.append(child)
 
-    @classmethod
-    def from_file(cls, path: str) -> UnigramCounter:
-        """Take pieces and scores from a SentencePiece model file; control and byte pieces never match text."""
-        import sentencepiece
-
-        model = sentencepiece.SentencePieceProcessor(model_file=path)
-        return cls([(model.id_to_piece(k), model.get_score(k)) for k in range(model.get_piece_size())
-                    if not (model.is_control(k) or model.is_unknown(k) or model.is_byte(k) or model.is_unused(k))])
-
     def count(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Tokens of each byte range of `data`; ranges must not cut characters."""
         order = np.argsort(starts - ends, kind="stable")
@@ -115,9 +110,50 @@ class UnigramCounter:
         return result
 
 
-def _count(batch: pa.RecordBatch, counter: UnigramCounter) -> list[pa.Array]:
+class MergeCounter:
+    """Counts tokens as the SentencePiece model `model` (a serialized file) makes them, by its own order of merges.
+
+    `by_word` tells that the model reads every word by itself; otherwise whole texts are counted.
+    """
+
+    def __init__(self, model: bytes, by_word: bool):
+        import sentencepiece
+
+        self.model, self.by_word = sentencepiece.SentencePieceProcessor(model_proto=model), by_word
+
+    def count(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Tokens of each byte range of `data`, which starts with the blank that the model itself puts before a text."""
+        whole = data.tobytes()
+        texts = [whole[start + 1:end] for start, end in zip(starts.tolist(), ends.tolist(), strict=True)]
+        tokens = np.array([len(ids) for ids in self.model.encode(texts, out_type=int, num_threads=1)], np.int64)
+        # The model puts no blank before an empty text, but a blank alone is a token.
+        return np.maximum(tokens, 1) if self.by_word else tokens
+
+
+def counter_from_file(path: str) -> UnigramCounter | MergeCounter:
+    """The counter for a SentencePiece model file; in unigram models, control and byte pieces never match text."""
+    import sentencepiece
+    from sentencepiece import sentencepiece_model_pb2
+
+    model = sentencepiece.SentencePieceProcessor(model_file=path)
+    pieces = [(model.id_to_piece(k), model.get_score(k)) for k in range(model.get_piece_size())
+              if not (model.is_control(k) or model.is_unknown(k) or model.is_byte(k) or model.is_unused(k))]
+    settings = sentencepiece_model_pb2.ModelProto.FromString(model.serialized_model_proto())
+    kind, normal = settings.trainer_spec, settings.normalizer_spec
+    if kind.model_type == kind.UNIGRAM:
+        return UnigramCounter(pieces)
+    by_word = (kind.model_type == kind.BPE and normal.add_dummy_prefix and normal.escape_whitespaces
+               and not (normal.remove_extra_whitespaces or normal.precompiled_charsmap or kind.treat_whitespace_as_suffix)
+               and not any(BLANK in piece.lstrip(BLANK) for piece, _ in pieces))
+    return MergeCounter(model.serialized_model_proto(), by_word)
+
+
+def _count(batch: pa.RecordBatch, counter: UnigramCounter | MergeCounter) -> list[pa.Array]:
     totals = []
     for _, _, data, offsets in text_blocks(batch.column("text"), _WORD_BYTES):
+        if not counter.by_word:
+            totals.append(counter.count(data, offsets[:-1], offsets[1:]))
+            continue
         blank = data == 0x20
         first = blank.copy()
         first[1:] &= ~blank[:-1]
@@ -131,7 +167,7 @@ def _count(batch: pa.RecordBatch, counter: UnigramCounter) -> list[pa.Array]:
     return [pa.array(np.concatenate(totals or [np.empty(0, np.int64)]))]
 
 
-def token_counts(docs: DataFrame, counter: UnigramCounter, text: str = "text") -> DataFrame:
+def token_counts(docs: DataFrame, counter: UnigramCounter | MergeCounter, text: str = "text") -> DataFrame:
     """Tokens of each document: the whole documents in column `row`, and `n_tokens`.
 
     As usual for such vocabularies, a text is read with a blank before it. A null or empty text has no tokens.
