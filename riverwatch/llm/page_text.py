@@ -41,32 +41,55 @@ _ASIDE_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "alert", "ban
                 "header", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "notices",
                 "pagination", "popup", "promo", "related", "search", "share", "sharing", "sidebar", "social", "sponsor",
                 "sponsored", "subscribe", "toolbar", "widget"}
+# Words that may stand beside those in one name: an ad-box is an advert, but has-sidebar and ad-free tell of the article.
+_BOX_NAMES = {"area", "bar", "block", "bottom", "box", "button", "buttons", "container", "form", "icons", "inner", "left",
+              "links", "list", "posts", "right", "section", "site", "slot", "top", "unit", "wrap", "wrapper"}
+# Comments are often articles themselves, so an article among them isn't the page's.
+_COMMENT_NAMES = {"comment", "comments", "disqus"}
 
 
-def _role(tag: str, attributes: str) -> tuple[bool, int]:
-    """Whether an element lies outside the article, and how surely it is the article (0 to 2)."""
-    aside, main = tag in _ASIDE, {"article": 2, "main": 1}.get(tag, 0)
+# How surely an element lies outside the article: not at all, by a name that an article in it refutes, or in any case.
+_INSIDE, _NAMED, _OUTSIDE = range(3)
+
+
+def _named(value: str) -> int:
+    """Whether class names, an id or a role tell that an element lies outside the article."""
+    found = _INSIDE
+    for name in value.split():
+        parts = set(_NAME_PART.findall(name))
+        if not parts.isdisjoint(_ASIDE_NAMES) and parts <= _ASIDE_NAMES | _BOX_NAMES:
+            found = max(found, _NAMED if parts.isdisjoint(_COMMENT_NAMES) else _OUTSIDE)
+    return found
+
+
+def _role(tag: str, attributes: str) -> tuple[int, int]:
+    """How surely an element lies outside the article, and how surely it is the article (0 to 2)."""
+    aside, main = _OUTSIDE * (tag in _ASIDE), {"article": 2, "main": 1}.get(tag, 0)
     if attributes and tag not in ("body", "html"):
         for name, a, b, c in _ATTRIBUTE.findall(attributes):
             name, value = name.lower(), (a or b or c).lower()
             if name in ("class", "id", "role"):
-                aside |= not _ASIDE_NAMES.isdisjoint(_NAME_PART.findall(value))
+                aside = max(aside, _named(value))
                 main = max(main, int(name == "role" and value == "main"))
             elif name == "itemprop":
                 main = max(main, 2 * (value == "articlebody"))
             elif name == "style":
-                aside |= "display:none" in value.replace(" ", "")
+                aside = max(aside, _OUTSIDE * ("display:none" in value.replace(" ", "")))
             else:
-                aside |= name == "hidden" or value == "true"
+                aside = max(aside, _OUTSIDE * (name == "hidden" or value == "true"))
     return aside, main
 
 
 def page_blocks(page: str) -> tuple[list[str], bool]:
-    """Text blocks of a page's article, or of the whole page if no markup tells the article (then true)."""
-    found: tuple[list[str], ...] = ([], [], [])
+    """Text blocks of a page's article, or of the whole page if no markup tells the article (then true).
+
+    Names never hide the only article: one that they tell to lie outside counts if the page has no other.
+    """
+    # By level, first of articles that names tell to lie outside, then of all others.
+    found: tuple[list[str], ...] = ([], [], [], [], [], [])
     pieces: list[str] = []
-    # Open elements that matter: name, whether it lies outside the article, and its level.
-    stack: list[tuple[str, bool, int]] = [("", False, 0)]
+    # Open elements that matter: name, how surely it lies outside the article, its level, and whether names doubt that.
+    stack: list[tuple[str, int, int, bool]] = [("", _INSIDE, 0, False)]
     at = 0
 
     def close() -> None:
@@ -74,7 +97,7 @@ def page_blocks(page: str) -> tuple[list[str], bool]:
             text = " ".join(html.unescape("".join(pieces)).split())
             pieces.clear()
             if text:
-                found[stack[-1][2]].append(text)
+                found[2 * stack[-1][2] + (not stack[-1][3])].append(text)
 
     while at < len(page):
         tag = _TAG.search(page, at)
@@ -103,18 +126,21 @@ def page_blocks(page: str) -> tuple[list[str], bool]:
             at = end.start() if end else len(page)
         elif name not in _VOID and not tag[3].endswith("/"):
             aside, level = _role(name, tag[3])
-            _, outside, above = stack[-1]
+            _, outside, above, doubted = stack[-1]
             # The headline often stands in a header of its own inside the article.
             inside = name == "h1" and above > 0 and stack[-1][0] == "header"
             if aside or level or inside or name in _BLOCKS or name in {x[0] for x in stack[1:]}:
                 if aside != outside or level > above:
                     close()
-                stack.append((name, (outside or aside) and not inside, max(above, level)))
+                aside = _INSIDE if inside else max(outside, aside)
+                if level and aside == _NAMED:
+                    aside, doubted = _INSIDE, True
+                stack.append((name, aside, max(above, level), doubted))
     close()
-    for level in (2, 1):
-        if found[level]:
-            return found[level], False
-    return found[0], True
+    for blocks in found[:1:-1]:
+        if blocks:
+            return blocks, False
+    return found[1], True
 
 
 def _extract(batch: pa.RecordBatch, column: str) -> list[pa.Array]:
