@@ -52,20 +52,21 @@ def source_targets(sources: DataFrame, share: float = 1.5, most: float = 2.0,
 
 def mix_sources(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source",
                 share: float = 1.5, most: float = 2.0, weights: tuple[int, ...] = WEIGHTS,
-                seed: int = 0) -> DataFrame:
-    """Words that a mix of all sources takes from each document: (`doc_id`, size, source_size, target, taken, finish).
+                seed: int = 0, carried: list[str] | None = None) -> DataFrame:
+    """Words that a mix of all sources takes from each document: (`doc_id`, size, source_size, target, taken, finish, row).
 
-    Targets are those of `source_targets`. `finish` is the virtual time at which the document has first been sent;
-    rows come sorted by it, which is the order of the mix. The document in which a source reaches its target is taken
+    `row` holds the columns `carried` of the document, all by default. Targets are those of `source_targets`. `finish`
+    is the virtual time at which the document has first been sent, so it tells the order of the mix. The document in which a source reaches its target is taken
     up to that word, so every source sends its target to the word; documents behind it have `taken` 0. Documents
     without words, or with a null text, have size and `taken` 0. The order within a source depends only on the ids and
-    `seed`, so reruns agree; rows that repeat an id are queued one after the other.
+    `seed`, so reruns agree; rows that repeat an id are queued one after the other, in an order that their texts decide.
 
     A source is ordered in slices of a hash range, so one that holds most documents is spread over many tasks.
     """
     sizes = keep(docs.select(F.col(doc_id).alias("id"), F.col(source).alias("source"),
                               word_count(F.col(text)).alias("size"),
-                              F.xxhash64(F.lit(seed), F.col(doc_id)).alias("turn")))
+                              F.xxhash64(F.lit(seed), F.col(doc_id)).alias("turn"), F.xxhash64(text).alias("mark"),
+                              F.struct(*(F.col(f"`{c}`") for c in carried or docs.columns)).alias("row")))
     slices = max(1, sizes.count() // SLICE_ROWS)
     # The slice grows with the hash, so the order of documents doesn't depend on the number of slices.
     sizes = sizes.withColumn("slice", F.floor((F.col("turn") / F.lit(2.0**64) + 0.5) * slices))
@@ -75,7 +76,7 @@ def mix_sources(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sou
     offsets = (parts.withColumn("offset", F.coalesce(F.sum("part").over(earlier), F.lit(0)))
                .join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
                .select(F.col("source").alias("of"), F.col("slice").alias("nr"), "offset", "source_size", "target"))
-    queue = Window.partitionBy("source", "slice").orderBy("turn", "id", "size").rowsBetween(
+    queue = Window.partitionBy("source", "slice").orderBy("turn", "id", "size", "mark").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     whole = F.round("target").cast("long")
 
@@ -84,9 +85,8 @@ def mix_sources(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sou
 
     passes = [F.col("end") - F.col("size") + F.col("source_size") * k for k in range(int(-(-most // 1)))]
     return (sizes.withColumn("inside", F.sum("size").over(queue))
-            .join(offsets, F.col("source").eqNullSafe(F.col("of")) & (F.col("slice") == F.col("nr")))
+            .join(F.broadcast(offsets), F.col("source").eqNullSafe(F.col("of")) & (F.col("slice") == F.col("nr")))
             .withColumn("end", F.col("offset") + F.col("inside"))
             .withColumn("taken", sum((sent(start) for start in passes[1:]), sent(passes[0])).cast("long"))
             .withColumn("finish", F.when(F.col("target") > 0, F.col("end") / F.col("target")))
-            .select(F.col("id").alias(doc_id), "size", "source_size", "target", "taken", "finish")
-            .orderBy(F.col("finish").asc_nulls_last(), doc_id))
+            .select(F.col("id").alias(doc_id), "size", "source_size", "target", "taken", "finish", "row"))

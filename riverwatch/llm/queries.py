@@ -78,8 +78,9 @@ def document_language(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """Words that a mix weighted 5, 2, 1 over the sources takes from every document."""
-    return mix_sources(_table(spark, folder, "documents"))
+    """Words that a mix weighted 5, 2, 1 over the sources takes from every document, in the order of the mix."""
+    mix = mix_sources(_table(spark, folder, "documents"), carried=["doc_id"]).drop("row")
+    return mix.orderBy(F.col("finish").asc_nulls_last(), "doc_id")
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
