@@ -5,8 +5,8 @@ near copies weighs no more than one use. Counts are discounted, and the mass thi
 both classes share, so a rare word is about as likely in either. A text is as toxic as its most toxic short passage,
 measured by the length-normalised difference of log-likelihoods; isotonic calibration turns that into a probability.
 
-Words are counted in a hash table of fixed size. A word that makes up more than about a millionth of the corpus stands
-out of its slot, however large the corpus is.
+All words are counted exactly, however many there are. Words that follow at most DISCOUNT different words in either class
+have nothing left after the discount, so they all share one ratio, and only the others are listed in the model.
 """
 
 from __future__ import annotations
@@ -19,77 +19,93 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riverwatch.llm.calibration import Calibration, isotonic
-from riverwatch.llm.frames import compute, pack, values
-from riverwatch.llm.text_arrays import ALPHANUMERIC, LOWER, SubstringHash, owners, text_blocks, word_bounds
+from riverwatch.llm.frames import compute, keep, pack, values
+from riverwatch.llm.text_arrays import (
+    ALPHANUMERIC,
+    LOWER,
+    SubstringHash,
+    owners,
+    sequence_hash,
+    text_blocks,
+    word_bounds,
+)
 
-SLOT_BITS = 20
 DISCOUNT = 2.0
 PASSAGE = 2
 _LOW, _HIGH = -6.0, 10.0
 
 
-def _slots(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Slot of every word, the hash of the word before it in the same text (0 for none), and each text's first word."""
+def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash of every word, the hash of the word before it in the same text (0 for none), and each text's first word."""
     data = LOWER[data]
     starts, ends, first = word_bounds(data, offsets, ALPHANUMERIC)
     hashes = SubstringHash(data).of(starts, ends)
     before = np.zeros(len(hashes), np.uint64)
     before[1:] = hashes[:-1]
     before[first[:-1][np.diff(first) > 0]] = 0
-    return (hashes >> np.uint64(64 - SLOT_BITS)).astype(np.int64), before, first
+    return hashes.view(np.int64), before.view(np.int64), first
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per slot and class: documents with its words, and which of 64 groups of preceding words occur."""
-    size = 1 << SLOT_BITS
-    rows, contexts = np.zeros(2 * size, np.int64), np.zeros(2 * size, np.uint64)
+    """Every word with each word before it and the class (1 ordinary, 2 toxic), once per block of texts.
+
+    Rows come sorted by word, so they compress well.
+    """
     for batch in batches:
-        label = batch.column("label").to_numpy()
+        labels = batch.column("label").to_numpy()
         for start, _, data, offsets in text_blocks(batch.column("text")):
-            slot, before, first = _slots(data, offsets)
-            owner = owners(first)
-            slot += label[start + owner] * size
-            np.bitwise_or.at(contexts, slot, np.uint64(1) << (before & np.uint64(63)))
-            rows += np.bincount(np.unique(owner * 2 * size + slot) % (2 * size), minlength=2 * size)
-    slot = np.flatnonzero(rows)
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(slot), pa.array(rows[slot]), pa.array(contexts[slot].view(np.int64))], names=["slot", "rows", "contexts"])
-
-
-def _estimate(bits: np.ndarray) -> np.ndarray:
-    """Number of contexts that fill so many of 64 groups; without bound when all are full."""
-    empty = 64 - np.bitwise_count(bits).astype(float)
-    with np.errstate(divide="ignore"):
-        return -64 * np.log(empty / 64)
+            word, before, first = _words(data, offsets)
+            label = labels[start + owners(first)]
+            pair = sequence_hash(np.stack([before, word], 1).ravel().view(np.uint64), 2, 2 * np.arange(len(word)))
+            one = np.unique((pair & ~np.uint64(1)) | label.astype(np.uint64), return_index=True)[1]
+            one = one[np.argsort(word[one])]
+            yield pa.RecordBatch.from_arrays([pa.array(x[one]) for x in (word, before, label + 1)],
+                                             names=["word", "before", "classes"])
+
+
+def _ratios(pairs: DataFrame) -> tuple[pa.Table, float]:
+    """Log-likelihood ratio (word, ratio) of every word with a ratio of its own, and the one that all others share."""
+    seen = keep(pairs.groupBy("word", "before").agg(F.bit_or("classes").alias("classes"))
+                .groupBy("word").agg(F.count_if(F.col("classes") > 1).alias("toxic"),
+                                     F.count_if(F.col("classes") != 2).alias("ordinary"), F.count(F.lit(1)).alias("shared")))
+    classes = ("toxic", "ordinary")
+    sums = seen.agg(F.sum("shared").alias("shared"), *(F.sum(c).alias(c) for c in classes),
+                    *(F.sum(F.least(F.col(c), F.lit(DISCOUNT))).alias(f"free_{c}") for c in classes)).first()
+    free = {c: (sums[f"free_{c}"] or 0) + 1 for c in classes}
+    total = {c: (sums[c] or 0) + 1 for c in classes}
+    toxic, ordinary = (
+        (F.greatest(F.col(c) - DISCOUNT, F.lit(0.0)) + free[c] * F.col("shared") / F.lit(sums["shared"] or 1)) / total[c]
+        for c in classes)
+    own = seen.where(F.greatest(*classes) > DISCOUNT).select("word", F.log(toxic / ordinary).cast("float").alias("ratio"))
+    return own.toArrow(), float(np.log(free["toxic"] / total["toxic"] / (free["ordinary"] / total["ordinary"])))
 
 
 class ToxicityModel:
-    """Log-likelihood ratio of every word slot, and the calibration of text scores."""
-
-    def __init__(self, counts: pa.Table):
-        size = 1 << SLOT_BITS
-        rows, contexts = np.zeros(2 * size), np.zeros(2 * size, np.uint64)
-        rows[counts["slot"].to_numpy()] = counts["rows"].to_numpy()
-        contexts[counts["slot"].to_numpy()] = counts["contexts"].to_numpy().view(np.uint64)
-        rows, contexts = rows.reshape(2, size), contexts.reshape(2, size)
-        seen = np.minimum(rows, _estimate(contexts))
-        shared = np.minimum(rows.sum(0), _estimate(contexts[0] | contexts[1])) + 1e-3
-        shared /= shared.sum()
-        total = np.maximum(seen.sum(1, keepdims=True), 1)
-        free = np.minimum(seen, DISCOUNT).sum(1, keepdims=True) + 1
-        likely = (np.maximum(seen - DISCOUNT, 0) + free * shared) / (total + 1)
-        self.ratio = np.log(likely[1] / likely[0]).astype(np.float32)
+    """Log-likelihood ratio of every word, and the calibration of text scores."""
+
+    def __init__(self, ratios: pa.Table, other: float):
+        words = ratios["word"].to_numpy()
+        order = np.argsort(words)
+        # The last entry is for words that are not listed.
+        self.words, self.ratio = words[order], np.append(ratios["ratio"].to_numpy()[order], np.float32(other))
         self.calibration = Calibration(_LOW, _HIGH)
 
+    def ratios(self, words: np.ndarray) -> np.ndarray:
+        one, place = np.unique(words, return_inverse=True)
+        at = np.searchsorted(self.words, one)
+        listed = at < len(self.words)
+        listed[listed] = self.words[at[listed]] == one[listed]
+        return self.ratio[np.where(listed, at, len(self.words))][place]
+
     def raw(self, column: pa.Array) -> np.ndarray:
         """Mean ratio of the most toxic passage of each text; the lowest score for texts without words."""
         found = []
         for _, _, data, offsets in text_blocks(column):
-            slot, _, first = _slots(data, offsets)
-            sums = np.concatenate([[0.0], np.cumsum(self.ratio[slot], dtype=np.float64)])
+            words, _, first = _words(data, offsets)
+            sums = np.concatenate([[0.0], np.cumsum(self.ratios(words), dtype=np.float64)])
             owner, n = owners(first), np.diff(first)
             length = np.minimum(PASSAGE, n)[owner]
-            end = np.arange(len(slot)) + 1
+            end = np.arange(len(words)) + 1
             begin = end - length
             inside = begin >= first[owner]
             score = np.full(len(n), _LOW)
@@ -115,10 +131,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", tex
     docs = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
     labels = labels.where(F.col(label).isNotNull()).select(
         F.col(doc_id).alias("id"), F.col(label).cast("long").alias("label"))
-    counted = (docs.where(part > 0).join(labels.where(part > 0).hint("shuffle_hash"), "id").select("text", "label")
-               .mapInArrow(_count, "slot long, rows long, contexts long")
-               .groupBy("slot").agg(F.sum("rows").alias("rows"), F.bit_or("contexts").alias("contexts")))
-    model = ToxicityModel(counted.toArrow())
+    pairs = (docs.where(part > 0).join(labels.where(part > 0).hint("shuffle_hash"), "id").select("text", "label")
+             .mapInArrow(_count, "word long, before long, classes long"))
+    model = ToxicityModel(*_ratios(pairs))
     shared = docs.sparkSession.sparkContext.broadcast(model)
     scored = (docs.where(part == 0).join(labels.where(part == 0).hint("shuffle_hash"), "id").select("text", "label")
               .mapInArrow(lambda batches: _raw_scores(shared, batches), "raw double, label long"))

@@ -1,6 +1,7 @@
 """Fitted corpus models: accuracy on held-out rows, and recall of the neighbour search."""
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from riverwatch.llm.language import fit_languages, identify_language
@@ -25,6 +26,16 @@ def test_quality_and_toxicity_of_held_out_documents(spark):
         assert scored.join(labels, "doc_id").agg(F.avg(right)).first()[0] > least
 
 
+def test_repeats_of_a_toxic_phrase_weigh_no_more_than_one(spark):
+    """Made-up texts: two words follow a thousand others each, one of them in twenty copies of every toxic text."""
+    texts = [(f"w{k} vile", 1) for k in range(1000)] + [(f"w{k} foul", 1) for k in range(1000)] * 20
+    texts += [(f"w{k} {word}", 0) for k in range(500) for word in ("vile", "foul")]
+    rows = spark.createDataFrame([(k, *r) for k, r in enumerate(texts)], "doc_id long, text string, toxic int")
+    model = fit_toxicity(rows.select("doc_id", "text"), rows.select("doc_id", "toxic"))
+    once, often = model.raw(pa.array(["vile", "foul"]))
+    assert abs(once - often) < 0.5
+
+
 def test_language_of_held_out_documents(spark):
     docs, _ = tables(spark)
     model = fit_languages(docs.where(LEARNED))
