@@ -18,14 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riverwatch.llm.calibration import Calibration, isotonic
-from riverwatch.llm.frames import compute, keep, pack, values
+from riverwatch.llm.frames import compute, pack, values
 from riverwatch.llm.text_arrays import owners, text_blocks
 
 UNKNOWN = "und"
 DISCOUNT = 0.75
-# Trigrams that make up a smaller share of a language's text are left to the shorter contexts, so a model has at most
-# a million entries per language.
-LEAST_SHARE = 1e-6
 # Known texts that calibrate the scores.
 CALIBRATION_ROWS = 20_000
 _BITS = np.int64(21)
@@ -161,14 +158,13 @@ def _checked(model, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def fit_languages(docs: DataFrame, text: str = "text", lang: str = "lang") -> LanguageModel | None:
     """Count the trigrams of all documents whose language is known; None if there are none with letters.
 
+    The model has every trigram, however rare, so short texts of rare characters are told apart too.
     A sample of about CALIBRATION_ROWS of them calibrates the scores.
     """
     known = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(
         F.col(text).alias("text"), F.col(lang).alias("lang"))
-    counts = known.mapInArrow(_count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    counts = keep(counts)
-    whole = counts.groupBy("lang").agg((F.sum("n") * LEAST_SHARE).alias("least"))
-    counts = counts.join(F.broadcast(whole), "lang").where("n >= least").select("lang", "gram", "n").toArrow()
+    counts = (known.mapInArrow(_count, "lang string, gram long, n long")
+              .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow())
     if not len(counts):
         return None
     model = LanguageModel(counts)

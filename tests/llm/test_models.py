@@ -45,6 +45,14 @@ def test_language_of_held_out_documents(spark):
     assert {(r["lang_pred"], r["score"]) for r in odd.collect()} == {("und", 0.0)}
 
 
+def test_rare_characters_tell_the_language(spark):
+    """Made-up languages that differ only in two characters each, among more than a million others."""
+    rows = [("ab" * 1_000_000, "x"), ("ab" * 1_000_000, "y"), ("龍鳳", "x"), ("河江", "y")]
+    model = fit_languages(spark.createDataFrame(rows, "text string, lang string"))
+    out = identify_language(spark.createDataFrame([("龍鳳",), ("河江",)], "text string"), model)
+    assert {r["text"]: r["lang_pred"] for r in out.select("row.text", "lang_pred").collect()} == {"龍鳳": "x", "河江": "y"}
+
+
 def test_models_without_labels_or_texts(spark):
     docs = spark.createDataFrame([(1, None), (2, ""), (3, "some words")], "doc_id long, text string")
     labels = spark.createDataFrame([(9, None, None)], "doc_id long, quality int, toxic int")
