@@ -1,8 +1,8 @@
 """Nearest neighbours by inner product from a forest of random-projection trees.
 
 Each tree halves space by planes between two random vectors until a leaf would hold about `leaf_rows` rows. A search
-takes the leaves of all trees from one priority queue, ordered by how far the query lies on the wrong side of the planes
-above a leaf, and stops at the distance across a plane that a near neighbour would hardly have. So clustered vectors are
+walks every tree and takes all leaves for which the query lies no further on the wrong side of any plane above them than a
+limit of its own, the distance across a plane that a near neighbour would hardly have. So clustered vectors are
 found in few leaves, and vectors without structure, where no index can help, in many. All rows of the leaves taken are
 ranked by their exact inner product.
 """
