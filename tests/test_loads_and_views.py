@@ -1,6 +1,7 @@
 """Loads that write tables, and the stored level view, over copies of the smallest tables."""
 
 import shutil
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,11 +17,9 @@ from tests.conftest import data_dir
 
 def test_level_view_shows_readings_added_later(spark, tmp_path):
     folder = tmp_path / "tables"
-    shutil.copytree(data_dir("sf0.001"), folder, copy_function=shutil.copyfile)
-    for name in ("observaciones", "valores_num"):  # as folders, so that files can be added
-        (folder / f"{name}.parquet").rename(tmp_path / "file")
-        (folder / f"{name}.parquet").mkdir()
-        (tmp_path / "file").rename(folder / f"{name}.parquet" / "part-0.parquet")
+    for file in Path(data_dir("sf0.001")).glob("*.parquet"):  # each table in a folder, so that files can be added
+        (folder / file.name).mkdir(parents=True)
+        shutil.copyfile(file, folder / file.name / "part-0.parquet")
     before = jobs.level_report_view(spark, str(folder)).first()
     # A made-up reading a minute before the reporting instant.
     spark.sql(f"select 9000000000000L id, {before['series_id']}L series_id, timestamp'2026-11-30 23:59:59Z' timestart, "
