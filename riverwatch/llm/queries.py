@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 
 from riverwatch.llm.decontamination import benchmark_hits
 from riverwatch.llm.language import fit_languages, identify_language
+from riverwatch.llm.lexical_search import build_index, search
+from riverwatch.llm.manifest import build_manifest, prove, row_digest
 from riverwatch.llm.mixing import mix_sources
 from riverwatch.llm.near_duplicates import near_duplicates
 from riverwatch.llm.neighbours import nearest_neighbours
 from riverwatch.llm.page_text import main_text
 from riverwatch.llm.quality import fit_quality, score_quality
+from riverwatch.llm.quality_rules import apply_rules, text_statistics
 from riverwatch.llm.repeated_passages import remove_repeated
 from riverwatch.llm.token_counts import counter_from_file, token_counts
 from riverwatch.llm.toxicity import fit_toxicity, score_toxicity
@@ -101,3 +104,33 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 80 % of their two-word shingles, and which document stands for each."""
     return near_duplicates(_table(spark, folder, "documents"), size=2).withColumn(
         "kept", F.col("doc_id") == F.col("component_id"))
+
+
+def ruled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Text statistics of every document, and whether the quality rules keep it."""
+    short_or_repetitive = "n_words < 20 or 100 * n_repeat_words > 30 * n_words"
+    ruled = apply_rules(text_statistics(_table(spark, folder, "documents")), unless=short_or_repetitive)
+    return ruled.select("row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                        F.expr(short_or_repetitive).alias("base_failed"), "kept")
+
+
+def benchmark_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that share most with each benchmark text."""
+    return search(build_index(_table(spark, folder, "documents")), _table(spark, folder, "benchmark"))
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """A proof that each document belongs to the dataset, checked against a copy in which some lengths were changed.
+
+    The copy adds 1 to n_chars of the documents whose id has a checksum divisible by 7, so just these must fail.
+    """
+    docs = _table(spark, folder, "documents")
+    digest = lambda n_chars: row_digest(*map(F.col, ("doc_id", "source", "lang")), n_chars, F.col("text"))
+    changed = (_fold("doc_id", 7) == 0) & F.col("n_chars").isNotNull()
+    rows = docs.select("doc_id", "lang", digest(F.col("n_chars")).alias("leaf"),
+                       F.when(changed, digest(F.col("n_chars") + 1)).alias("changed"))
+    manifest = build_manifest(rows, "leaf", "lang", ["doc_id"])
+    claims = manifest.leaves.withColumn("claimed", F.coalesce("row.changed", "digest"))
+    return prove(manifest, claims, "claimed").select(
+        "row.doc_id", F.col("digest").alias("leaf"), "subroot", "root", F.sha2(F.array_join("proof", ""), 256).alias("proof_sha256"),
+        "folded_root", "verified")
