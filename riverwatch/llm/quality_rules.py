@@ -97,16 +97,15 @@ def by_rejection_per_cost(rows: DataFrame, rules: tuple[Rule, ...]) -> list[Rule
     return sorted(rules, key=lambda rule: (-worth[rule], rule.name))
 
 
-def apply_rules(statistics: DataFrame, rules: tuple[Rule, ...] = RULES, sample_rows: int = SAMPLE_ROWS,
+def apply_rules(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "text", sample_rows: int = SAMPLE_ROWS,
                 unless: str = "false") -> DataFrame:
-    """`statistics` (see `text_statistics`) with `kept`: whether a document breaks none of the rules.
+    """The `text_statistics` of `docs` with `kept`: whether a document breaks none of the rules.
 
     Documents for which the condition `unless` holds are rejected before any rule is looked at. A rule whose condition
     is null rejects nothing.
     """
-    rows = statistics.count()
-    sample = statistics.sample(fraction=min(1.0, sample_rows / max(rows, 1)), seed=1).where(f"not ({unless})")
+    sample = docs.sample(fraction=min(1.0, sample_rows / max(docs.count(), 1)), seed=1)
     kept = F.when(F.expr(unless), False)
-    for rule in by_rejection_per_cost(sample, rules):
+    for rule in by_rejection_per_cost(text_statistics(sample, text).where(f"not ({unless})"), rules):
         kept = kept.when(F.expr(rule.rejects), False)
-    return statistics.withColumn("kept", kept.otherwise(True))
+    return text_statistics(docs, text).withColumn("kept", kept.otherwise(True))

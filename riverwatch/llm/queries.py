@@ -19,7 +19,7 @@ from riverwatch.llm.near_duplicates import near_duplicates
 from riverwatch.llm.neighbours import nearest_neighbours
 from riverwatch.llm.page_text import main_text
 from riverwatch.llm.quality import fit_quality, score_quality
-from riverwatch.llm.quality_rules import apply_rules, text_statistics
+from riverwatch.llm.quality_rules import apply_rules
 from riverwatch.llm.repeated_passages import remove_repeated
 from riverwatch.llm.token_counts import counter_from_file, token_counts
 from riverwatch.llm.toxicity import fit_toxicity, score_toxicity
@@ -109,7 +109,7 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def ruled_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Text statistics of every document, and whether the quality rules keep it."""
     short_or_repetitive = "n_words < 20 or 100 * n_repeat_words > 30 * n_words"
-    ruled = apply_rules(text_statistics(_table(spark, folder, "documents")), unless=short_or_repetitive)
+    ruled = apply_rules(_table(spark, folder, "documents"), unless=short_or_repetitive)
     return ruled.select("row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                         F.expr(short_or_repetitive).alias("base_failed"), "kept")
 

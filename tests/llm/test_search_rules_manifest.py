@@ -86,7 +86,7 @@ def test_rules_reject_junk_in_any_order(spark):
     prose = "The river rose slowly during the night and fell again before the morning came to the valley below the hills"
     kinds = {"prose": prose, "long": prose * 50, "symbols": prose.replace(" ", " $$ "), "shouting": prose.upper(),
              "few letters": " ".join(str(k * 977) for k in range(40)), "word length": "x y z " * 9, "repeated lines": "a line\n" * 30}
-    rows = text_statistics(spark.createDataFrame(list(kinds.items()), "kind string, text string"))
+    rows = spark.createDataFrame(list(kinds.items()), "kind string, text string")
     for rules in (RULES, RULES[::-1]):
         assert {r[0] for r in apply_rules(rows, rules).where("kept").select("row.kind").collect()} == {"prose", "long"}
     assert apply_rules(rows, unless="n_words > 0").where("kept").count() == 0
