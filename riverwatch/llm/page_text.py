@@ -1,16 +1,18 @@
 """Main text of web pages.
 
 Markup decides where it can: the text of a page's article, without the menus, notices, adverts and comments that tags,
-roles and class names tell. On pages without any article or main element, long word runs that other pages of the same
-host repeat are taken for boilerplate, and only what is a page's own is kept. Repetition is no sign of boilerplate
-inside an article, as many pages carry the same article.
+roles and class names tell. Of several articles, and of articles inside others, the one that holds most of the text is the
+page's. On pages whose markup doesn't tell the article, long word runs that other pages of the same host repeat are taken
+for boilerplate, unless they make up nearly all of the page: then both pages carry the same article, and it stays.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +24,11 @@ from riverwatch.llm.text_arrays import NOT_SPACE, SubstringHash, owners, sequenc
 
 # Words that a run must have to count as boilerplate when other pages repeat it.
 RUN_WORDS = 10
+# Share of its words that a page must have for itself; with fewer, it repeats another page's article.
+OWN_SHARE = 0.1
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)(?:>|\Z)|<[!?/a-zA-Z][^>]*(?:>|\Z)""", re.S)
-_ATTRIBUTE = re.compile(r"""(class|id|role|style|hidden|aria-hidden|itemprop)\b(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 _NAME_PART = re.compile(r"[a-z]+")
 # Elements whose content is no markup.
 _RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "xmp"}
@@ -41,67 +45,131 @@ _ASIDE_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "alert", "ban
                 "header", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "notices",
                 "pagination", "popup", "promo", "related", "search", "share", "sharing", "sidebar", "social", "sponsor",
                 "sponsored", "subscribe", "toolbar", "widget"}
-# Words that may stand beside those in one name: an ad-box is an advert, but has-sidebar and ad-free tell of the article.
-_BOX_NAMES = {"area", "bar", "block", "bottom", "box", "button", "buttons", "container", "form", "icons", "inner", "left",
-              "links", "list", "posts", "right", "section", "site", "slot", "top", "unit", "wrap", "wrapper"}
+# Words that may follow those in one name: an ad-box is an advert too.
+_BOX_NAMES = {"area", "bar", "block", "bottom", "box", "button", "buttons", "container", "content", "form", "icons", "inner",
+              "item", "items", "left", "links", "list", "posts", "right", "section", "site", "slot", "top", "unit", "wrap",
+              "wrapper"}
+# First words of names that tell what an element has or lacks, not what it is: has-sidebar, no-ads.
+_TELLING = {"has", "have", "hide", "is", "no", "not", "show", "with", "without"}
 # Comments are often articles themselves, so an article among them isn't the page's.
 _COMMENT_NAMES = {"comment", "comments", "disqus"}
-
+# Share of the text that articles must hold for the rest of the page to count as surroundings.
+_ARTICLE_SHARE = 0.25
 
 # How surely an element lies outside the article: not at all, by a name that an article in it refutes, or in any case.
 _INSIDE, _NAMED, _OUTSIDE = range(3)
 
 
 def _named(value: str) -> int:
-    """Whether class names, an id or a role tell that an element lies outside the article."""
+    """Whether class names, an id or a role tell that an element lies outside the article.
+
+    The last word of a name that isn't just a box's tells: a page-footer is a footer, a footer-free page is none.
+    """
     found = _INSIDE
     for name in value.split():
-        parts = set(_NAME_PART.findall(name))
-        if not parts.isdisjoint(_ASIDE_NAMES) and parts <= _ASIDE_NAMES | _BOX_NAMES:
-            found = max(found, _NAMED if parts.isdisjoint(_COMMENT_NAMES) else _OUTSIDE)
+        parts = _NAME_PART.findall(name)
+        while len(parts) > 1 and parts[-1] in _BOX_NAMES:
+            parts.pop()
+        if parts and parts[-1] in _ASIDE_NAMES and parts[0] not in _TELLING:
+            found = max(found, _OUTSIDE if parts[-1] in _COMMENT_NAMES else _NAMED)
     return found
 
 
-def _role(tag: str, attributes: str) -> tuple[int, int]:
-    """How surely an element lies outside the article, and how surely it is the article (0 to 2)."""
-    aside, main = _OUTSIDE * (tag in _ASIDE), {"article": 2, "main": 1}.get(tag, 0)
+def _role(tag: str, attributes: str) -> tuple[int, bool]:
+    """How surely an element lies outside the article, and whether it may be the article."""
+    aside, article = _OUTSIDE * (tag in _ASIDE), tag in ("article", "main")
     if attributes and tag not in ("body", "html"):
         for name, a, b, c in _ATTRIBUTE.findall(attributes):
             name, value = name.lower(), (a or b or c).lower()
             if name in ("class", "id", "role"):
                 aside = max(aside, _named(value))
-                main = max(main, int(name == "role" and value == "main"))
+                article |= name == "role" and value == "main"
             elif name == "itemprop":
-                main = max(main, 2 * (value == "articlebody"))
+                article |= value == "articlebody"
             elif name == "style":
                 aside = max(aside, _OUTSIDE * ("display:none" in value.replace(" ", "")))
-            else:
-                aside = max(aside, _OUTSIDE * (name == "hidden" or value == "true"))
-    return aside, main
+            elif name == "hidden" or name == "aria-hidden" and value == "true":
+                aside = _OUTSIDE
+    return aside, article
+
+
+class _Element(NamedTuple):
+    name: str
+    outside: int
+    region: int  # number of the innermost article around it, 0 for none
+    header: bool  # in a header inside an article, where only headlines count
+
+
+class _Regions:
+    """Text blocks of a page by the article that they stand in; number 0 is the page around all articles."""
+
+    def __init__(self):
+        self.parent, self.doubted = [0], [False]
+        self.blocks: list[tuple[int, str, bool]] = []  # region, text, whether it is a headline
+
+    def add(self, parent: int, doubted: bool) -> int:
+        self.parent.append(parent)
+        self.doubted.append(doubted or self.doubted[parent])
+        return len(self.parent) - 1
+
+    def body(self) -> tuple[list[str], bool]:
+        """Blocks of the article with most of the text, or of the whole page if articles hold little of it (then true)."""
+        own = [0] * len(self.parent)
+        for region, text, _ in self.blocks:
+            own[region] += len(text)
+        total, largest = own[:], [0] * len(own)
+        for k in range(len(own) - 1, 0, -1):
+            above = self.parent[k]
+            if self.doubted[k] == self.doubted[above]:
+                total[above] += total[k]
+                if total[k] >= total[largest[above]] or not largest[above]:
+                    largest[above] = k
+        within, top = total[0] - own[0], 0
+        if within < _ARTICLE_SHARE * total[0] or not total[0]:
+            # Names may have told wrongly that an article lies outside.
+            top = max((k for k in range(len(own)) if self.doubted[k]), key=lambda k: total[k], default=0)
+            if not top or total[top] < max(1, _ARTICLE_SHARE * (total[0] + total[top])):
+                return [text for region, text, _ in self.blocks if not self.doubted[region]], True
+        passed = set()
+        # Into the article with most of the text, unless others beside it hold more than half as much.
+        while largest[top]:
+            most, articles = total[largest[top]], total[top] - own[top]
+            if 2 * most < (total[top] if top else within) or 3 * most < 2 * articles:
+                break
+            passed.add(top)
+            top = largest[top]
+        # Articles inside one that has most of its text itself are teasers of others.
+        alone = top > 0 and 2 * own[top] >= total[top]
+        chosen = [k == top for k in range(len(own))]
+        for k in range(top + 1, len(own)):
+            chosen[k] = not alone and chosen[self.parent[k]] and self.doubted[k] == self.doubted[top]
+        chosen[0] = False
+        headed = any(chosen[region] and headline for region, _, headline in self.blocks)
+        return [text for region, text, headline in self.blocks
+                if chosen[region] or headline and not headed and region and region in passed], False
 
 
 def page_blocks(page: str) -> tuple[list[str], bool]:
     """Text blocks of a page's article, or of the whole page if no markup tells the article (then true).
 
-    Names never hide the only article: one that they tell to lie outside counts if the page has no other.
+    The headline of an article may stand in a header of its own or just before it. The page is read once from start to
+    end, however deeply its elements are nested.
     """
-    # By level, first of articles that names tell to lie outside, then of all others.
-    found: tuple[list[str], ...] = ([], [], [], [], [], [])
-    pieces: list[str] = []
-    # Open elements that matter: name, how surely it lies outside the article, its level, and whether names doubt that.
-    stack: list[tuple[str, int, int, bool]] = [("", _INSIDE, 0, False)]
-    at = 0
+    regions, pieces = _Regions(), []
+    # Open elements that matter, and how many of them have each name.
+    stack, opened = [_Element("", _INSIDE, 0, False)], Counter()
+    at, headline = 0, False
 
     def close() -> None:
         if pieces:
             text = " ".join(html.unescape("".join(pieces)).split())
             pieces.clear()
             if text:
-                found[2 * stack[-1][2] + (not stack[-1][3])].append(text)
+                regions.blocks.append((stack[-1].region, text, headline))
 
     while at < len(page):
         tag = _TAG.search(page, at)
-        if not stack[-1][1]:
+        if not stack[-1].outside:
             pieces.append(page[at:tag.start() if tag else len(page)])
         if tag is None:
             break
@@ -111,36 +179,39 @@ def page_blocks(page: str) -> tuple[list[str], bool]:
         name = tag[2].lower()
         if name in _BLOCKS:
             close()
-            if stack[-1][0] == "p" and not (tag[1] and name == "p"):
-                stack.pop()
+            headline = name == "h1" and not tag[1]
+            if stack[-1].name == "p" and not (tag[1] and name == "p"):
+                opened[stack.pop().name] -= 1
         elif name == "br":
             pieces.append(" ")
         if tag[1]:
-            for k in range(len(stack) - 1, 0, -1):
-                if stack[k][0] == name:
-                    close()
-                    del stack[k:]
-                    break
+            if opened[name]:
+                close()
+                while True:
+                    last = stack.pop().name
+                    opened[last] -= 1
+                    if last == name:
+                        break
         elif name in _RAW:
             end = re.compile(f"</{name}", re.I).search(page, at)
             at = end.start() if end else len(page)
         elif name not in _VOID and not tag[3].endswith("/"):
-            aside, level = _role(name, tag[3])
-            _, outside, above, doubted = stack[-1]
-            # The headline often stands in a header of its own inside the article.
-            inside = name == "h1" and above > 0 and stack[-1][0] == "header"
-            if aside or level or inside or name in _BLOCKS or name in {x[0] for x in stack[1:]}:
-                if aside != outside or level > above:
+            aside, article = _role(name, tag[3])
+            if aside or article or name in _BLOCKS or opened[name]:
+                _, outside, region, header = stack[-1]
+                if aside != outside or article:
                     close()
-                aside = _INSIDE if inside else max(outside, aside)
-                if level and aside == _NAMED:
-                    aside, doubted = _INSIDE, True
-                stack.append((name, aside, max(above, level), doubted))
+                header = header and not aside or name == "header" and region > 0 and not outside
+                if header and name in ("h1", "h2"):
+                    outside, header = _INSIDE, False
+                elif article and max(outside, aside) < _OUTSIDE:
+                    region, outside = regions.add(region, max(outside, aside) == _NAMED), _INSIDE
+                else:
+                    outside = max(outside, aside)
+                stack.append(_Element(name, outside, region, header))
+                opened[name] += 1
     close()
-    for blocks in found[:1:-1]:
-        if blocks:
-            return blocks, False
-    return found[1], True
+    return regions.body()
 
 
 def _extract(batch: pa.RecordBatch, column: str) -> list[pa.Array]:
@@ -170,11 +241,13 @@ def _windows(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Recor
 
 
 def _own_text(blocks: list[str], repeated: set[int], words: int) -> list[str]:
-    """Blocks without the words that lie in repeated runs."""
+    """Blocks without the words that lie in repeated runs, or as they are if hardly a word would be left."""
     runs, _ = _runs(pa.array([" ".join(blocks)]), words)
     kept = np.ones(len(runs) + words, bool)
     for k in np.flatnonzero(np.isin(runs.view(np.int64), list(repeated))):
         kept[k:k + words] = False
+    if kept[:len(runs) + words - 1].mean() < OWN_SHARE:
+        return blocks
     rest, at = [], 0
     for block in blocks:
         own = block.split()
