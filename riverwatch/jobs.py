@@ -22,15 +22,20 @@ from riverwatch.plans import condition as C
 from riverwatch.plans import level as LV
 from riverwatch.functions.values import local_time as _local_time
 from riverwatch.sources.tables import Tables
+from riverwatch.operators import arrivals as A
+from riverwatch.operators import discharge as D
 from riverwatch.operators import geometry as G
 from riverwatch.operators import history as H
 from riverwatch.operators import quality as Q
+from riverwatch.operators import river_network as W
 from riverwatch.operators import styles as S
 from riverwatch.plans import mapstate as M
 from riverwatch.plans.snapshots import ConditionHistory, ThresholdTable
-from riverwatch.session import checkpoint_root, new_work_dir, stage
+from riverwatch.session import checkpoint_root, new_work_dir, stage, stored
 from riverwatch.sources import geojson as GJ
+from riverwatch.sources.map_file import read_feature_collection
 from riverwatch.streaming import loads as ST
+from riverwatch.streaming.notices import log_alert_notices
 from riverwatch.schemas import TABLES
 
 log = logging.getLogger("riverwatch")
@@ -401,6 +406,53 @@ def percentile_ref_refresh(spark, tables_dir):
     return store.read()
 
 
+# ---------------------------------------------------------------------------
+# Warnings, and what was known when
+# ---------------------------------------------------------------------------
+
+def alert_notices_stream(spark, tables_dir):
+    """Replay the reception log as a stream and return the log of alert state changes."""
+    t = _t(spark, tables_dir)
+    work = new_work_dir(spark, "alert-notices")
+    return log_alert_notices(t, t.path("recepciones"), f"{work}/checkpoint", f"{work}/log", close=True)
+
+
+def upstream_alerts(spark, tables_dir, as_of=REPORT_AS_OF):
+    """Stations in alert or evacuation state upstream of every reach."""
+    states = stage(level_report(spark, tables_dir, as_of).groupBy("unid").agg(F.max("est").alias("est")))
+    return W.upstream_alerts(_t(spark, tables_dir).tramos, states)
+
+
+def condition_revisions(spark, tables_dir, as_of=REPORT_AS_OF):
+    """Days whose water condition was changed by readings that arrived after the day's end."""
+    t, clean = _clean(spark, tables_dir, as_of)
+    return A.condition_revisions(clean, t.recepciones, t.series_percentiles_ref)
+
+
+def flood_travel_time(spark, tables_dir, as_of=REPORT_AS_OF):
+    """Hours from each gauge to the next one downstream."""
+    t, clean = _clean(spark, tables_dir, as_of)
+    return W.flood_travel_time(t.tramos, t.series, H.hourly_means(clean))
+
+
+def rating_curve(spark, tables_dir, as_of=REPORT_AS_OF):
+    """Discharge as a power of level at each station."""
+    t, clean = _clean(spark, tables_dir, as_of)
+    return D.rating_curves(t.series, stored(H.hourly_means(clean)))
+
+
+def discharge_verification(spark, tables_dir, as_of=REPORT_AS_OF):
+    """Errors of computed and forecast discharges against observed ones."""
+    t, clean = _clean(spark, tables_dir, as_of)
+    return D.discharge_verification(t.series, stored(H.hourly_means(clean)))
+
+
+def reporting_delay(spark, tables_dir):
+    """How long the level and discharge readings of each network take to arrive."""
+    t = _t(spark, tables_dir)
+    return A.reporting_delay(t.redes, t.estaciones, O.series_of_kinds(t.series), t.observaciones, t.recepciones)
+
+
 # ---------------------------------------------------------------------------
 # Geometry
 # ---------------------------------------------------------------------------
@@ -475,6 +527,14 @@ def state_classes(spark, tables_dir):
     return S.state_classes(S.percentile_classes(_t(spark, tables_dir).series_percentiles_ref))
 
 
+def map_file_load(spark, path):
+    """The features of the GeoJSON document at `path`, one a row, with the id and name that identify them."""
+    whole = F.parse_json("feature")
+    return read_feature_collection(spark, path).select(
+        "pos", F.try_variant_get(whole, "$.properties.gid", "long").alias("gid"),
+        F.try_variant_get(whole, "$.properties.nam", "string").alias("nam"), "feature")
+
+
 def map_features_parse(spark, tables_dir):
     parsed = GJ.parse_features(_t(spark, tables_dir).mapa_features)
     M.log_missing_series(parsed)
@@ -543,5 +603,7 @@ ALL_JOBS = (
     "percentile_thresholds_approx", "series_percentile_drift", "percentile_ref_refresh", "longest_line", "reach_load",
     "reach_unique_check", "reach_fk_check", "reach_geometry_check", "reach_length_check", "catchment_reach_summary",
     "reach_downstream_path", "reach_upstream_tree", "station_reach_offset", "percentile_classes", "state_classes",
+    "alert_notices_stream", "upstream_alerts", "condition_revisions", "flood_travel_time", "rating_curve",
+    "discharge_verification", "reporting_delay",
     "map_features_parse", "reach_import_from_map", "map_state", "geojson_export", "condition_snapshot_merge",
 )

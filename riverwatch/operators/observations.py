@@ -96,15 +96,6 @@ def values_in_id_range(values: DataFrame, obs: DataFrame) -> DataFrame:
     return values.filter(F.col("obs_id").between(lo, hi))
 
 
-def readings_in_window(t: Tables, lo: datetime, hi: datetime) -> DataFrame:
-    """Observations with timestart >= lo and timeend <= hi (NULL timeend fails), joined to their value."""
-    o = t.observaciones
-    o = o.filter((o["timestart"] >= ts_lit(lo)) & (o["timeend"] <= ts_lit(hi)))
-    v = values_in_id_range(t.valores_num, o)
-    return (o.join(v, o["id"] == v["obs_id"], "inner")
-            .select(o["id"].alias("obs_id"), "series_id", "timestart", "timeend", "valor"))
-
-
 def long_rows_full(t: Tables, params: ReportParams, kinds=(LEVEL, DISCHARGE), require_named_reach: bool = True,
                    via_view: bool = False, narrow_values: bool = True) -> DataFrame:
     """Long rows with their network table name and observation id; every join multiplicity kept.

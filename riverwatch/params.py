@@ -17,7 +17,7 @@ ALL_NETWORKS = 0
 LOOK_BACK = timedelta(days=7)
 
 _DATE_TEXT = re.compile(r"^[\w\s\-]+$")
-_TYPE_TEXT = re.compile(r"^[\w\s]+$")
+_TYPE_TEXT = re.compile(r"^(?:[^\W_]|\s)+$")
 
 
 def _utc(value: datetime) -> datetime:

@@ -27,6 +27,10 @@ TABLES: dict[str, T.StructType] = {
         T.StructField("timestart", T.TimestampType()), T.StructField("timeend", T.TimestampType())]),
     "valores_num": T.StructType([
         T.StructField("obs_id", T.LongType()), T.StructField("valor", T.FloatType())]),
+    # Log of received observation rows, in order of arrival.
+    "recepciones": T.StructType([
+        T.StructField("id", T.LongType()), T.StructField("obs_id", T.LongType()),
+        T.StructField("recibido", T.TimestampType())]),
     "series_percentiles_ref": T.StructType([
         T.StructField("series_id", T.LongType()), T.StructField("percentil", T.IntegerType()),
         T.StructField("valor", T.DoubleType())]),

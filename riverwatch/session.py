@@ -93,3 +93,13 @@ def stage(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Write `df` once as compressed Parquet into the shared checkpoint folder and read it from there.
+
+    Unlike `stage`, what follows reads only the columns that it needs.
+    """
+    path = f"{new_work_dir(df.sparkSession, 'rows')}/data"
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

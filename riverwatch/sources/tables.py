@@ -53,6 +53,7 @@ class Tables:
     estaciones = cached_property(lambda self: self.get("estaciones"))
     series = cached_property(lambda self: self.get("series"))
     observaciones = cached_property(lambda self: self.get("observaciones"))
+    recepciones = cached_property(lambda self: self.get("recepciones"))
     valores_num = cached_property(lambda self: self.get("valores_num"))
     series_percentiles_ref = cached_property(lambda self: self.get("series_percentiles_ref"))
     alturas_alerta = cached_property(lambda self: self.get("alturas_alerta"))

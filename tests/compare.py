@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLE_NAMES = ["redes", "var_nombres", "areas_pluvio", "estaciones", "series", "observaciones", "valores_num",
+TABLE_NAMES = ["redes", "var_nombres", "areas_pluvio", "estaciones", "series", "observaciones", "valores_num", "recepciones",
                "series_percentiles_ref", "alturas_alerta", "tramos", "tramos_import", "mapa_features"]
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from riverwatch import jobs
 from riverwatch.sources.tables import Tables
 from riverwatch.streaming import loads as ST
+from riverwatch.streaming.notices import log_alert_notices
 from riverwatch.streaming.sinks import KeyedRunTable
 from tests.conftest import data_dir
 
@@ -159,3 +160,20 @@ def test_run_log_compaction_keeps_the_table_and_retries_idempotent(spark, tmp_pa
     # The last batch, retried after the compaction that followed its commit, is recognised as committed.
     assert table.upsert(spark.createDataFrame([(0, 99, 0)], schema), ["k"], "b6") is False
     assert sorted(tuple(r) for r in table.read().collect()) == sorted(want.values())
+
+
+def test_notices_do_not_depend_on_batches_or_restarts(spark, tables_dir, tmp_path):
+    """The reception log in several files, read one a batch with a stop in between, against one batch."""
+    t = Tables(spark, tables_dir)
+    receptions = pq.read_table(os.path.join(tables_dir, "recepciones.parquet")).sort_by([("recibido", "ascending"), ("id", "ascending")])
+    source = tmp_path / "receptions"
+    source.mkdir()
+    size = -(-receptions.num_rows // 5)  # which parts readings of one instant
+    where = (str(source), str(tmp_path / "checkpoint"), str(tmp_path / "log"))
+    for first, last in ((0, 2), (2, 5)):
+        for k in range(first, last):
+            pq.write_table(receptions.slice(k * size, size), source / f"part-{k}.parquet")
+            os.utime(source / f"part-{k}.parquet", (1_700_000_000 + 10 * k,) * 2)
+        out = log_alert_notices(t, *where, files_per_batch=1, close=last == 5)
+    whole = jobs.alert_notices_stream(spark, tables_dir)
+    assert _rows(out, whole.columns) == _rows(whole, whole.columns) != []
