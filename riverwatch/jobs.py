@@ -8,7 +8,7 @@ reporting instant `REPORT_AS_OF` unless another one is passed.
 from __future__ import annotations
 
 import logging
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +24,7 @@ from riverwatch.functions.values import local_time as _local_time
 from riverwatch.sources.tables import Tables
 from riverwatch.operators import arrivals as A
 from riverwatch.operators import discharge as D
+from riverwatch.operators import forecast as FC
 from riverwatch.operators import geometry as G
 from riverwatch.operators import history as H
 from riverwatch.operators import quality as Q
@@ -447,6 +448,13 @@ def discharge_verification(spark, tables_dir, as_of=REPORT_AS_OF):
     return D.discharge_verification(t.series, stored(H.hourly_means(clean)))
 
 
+def level_forecast(spark, tables_dir, as_of=REPORT_AS_OF):
+    """Forecast and outcome of each level series' mean on the seven days before `as_of`."""
+    t, clean = _clean(spark, tables_dir, as_of)
+    last = as_of.date() - timedelta(days=1)
+    return FC.level_forecast(stored(clean), t.series, last - timedelta(days=6), last)
+
+
 def reporting_delay(spark, tables_dir):
     """How long the level and discharge readings of each network take to arrive."""
     t = _t(spark, tables_dir)
@@ -567,6 +575,12 @@ def map_state(spark, tables_dir, as_of=REPORT_AS_OF):
     return refreshed
 
 
+def map_refresh_check(spark, tables_dir, as_of=REPORT_AS_OF):
+    """Every map feature that the refresh would leave out or stop at, and why."""
+    t = _t(spark, tables_dir)
+    return M.refresh_faults(t.mapa_features, C.latest_layers(C.condition_report(t, default_params(as_of))))
+
+
 def geojson_export(spark, tables_dir, as_of=REPORT_AS_OF):
     """Write the published condition layer as one GeoJSON feature per line; return the written lines."""
     layer = condition_layer(spark, tables_dir, as_of)
@@ -604,6 +618,6 @@ ALL_JOBS = (
     "reach_unique_check", "reach_fk_check", "reach_geometry_check", "reach_length_check", "catchment_reach_summary",
     "reach_downstream_path", "reach_upstream_tree", "station_reach_offset", "percentile_classes", "state_classes",
     "alert_notices_stream", "upstream_alerts", "condition_revisions", "flood_travel_time", "rating_curve",
-    "discharge_verification", "reporting_delay",
+    "discharge_verification", "reporting_delay", "level_forecast", "map_refresh_check",
     "map_features_parse", "reach_import_from_map", "map_state", "geojson_export", "condition_snapshot_merge",
 )

@@ -20,7 +20,7 @@ from pyspark.errors import AnalysisException
 from riverwatch.functions.classes import alert_code
 from riverwatch.functions.values import is_clean, is_valid, ts_lit
 from riverwatch.operators.alerts import alert_levels
-from riverwatch.operators.observations import checked_observations, level_series
+from riverwatch.operators.observations import checked_observations, level_series, values_in_id_range
 from riverwatch.schemas import TABLES
 from riverwatch.streaming.sinks import KeyedRunTable
 
@@ -120,7 +120,7 @@ def load_observations_stream(spark: SparkSession, paths: StreamPaths, values: Da
         seen = loaded_ids_in_blocks(spark, paths.target, blocks, batch_id)
         if seen is not None:
             fresh = fresh.join(seen, fresh["id"] == seen["obs_id"], "left_anti")
-        checked = checked_observations(fresh, values, series, as_of)
+        checked = checked_observations(fresh, values_in_id_range(values, fresh), series, as_of)
         (checked.withColumn("block", _id_block("obs_id")).withColumn("batch", F.lit(batch_id).cast("bigint"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("block", "batch").parquet(paths.target))
@@ -152,24 +152,39 @@ LATEST_SCHEMA = T.StructType([
     T.StructField("bucket", T.IntegerType())])
 
 
+def _latest(rows: DataFrame, key: str) -> DataFrame:
+    """Per key the row with the greatest instant, then the greatest id."""
+    return rows.groupBy(key).agg(F.max(F.struct("last_time", "obs_id", "valor")).alias("_m")).select(key, "_m.*")
+
+
+def _batch_readings(batch: DataFrame, values: DataFrame, as_of: datetime) -> DataFrame:
+    """Valid readings of a micro-batch; only the values within its range of ids are read."""
+    known = batch.filter(F.col("timestart") <= ts_lit(as_of))
+    v = values_in_id_range(values, known).filter(is_valid(F.col("valor")))
+    return known.join(v, F.col("id") == v["obs_id"]).select(
+        "series_id", F.col("timestart").alias("last_time"), "obs_id", "valor")
+
+
 def latest_value_stream(spark: SparkSession, paths: StreamPaths, values: DataFrame, as_of: datetime,
                         files_per_batch: int | None = None, available_now: bool = True):
-    """Upsert the latest valid reading of every series (greatest instant, then greatest id)."""
-    v = values.filter(is_valid(F.col("valor")))
-    readings = (observation_stream(spark, paths, files_per_batch)
-                .filter(F.col("timestart") <= ts_lit(as_of))
-                .join(v, F.col("id") == v["obs_id"]))
-    latest = (readings.groupBy("series_id")
-              .agg(F.max(F.struct("timestart", "id", "valor")).alias("_m")))
+    """Upsert the latest valid reading of every series (greatest instant, then greatest id).
+
+    A batch's latest readings are compared with the table's, so late rows never replace newer ones and the query keeps no
+    state of its own.
+    """
     table = KeyedRunTable(spark, paths.target, LATEST_SCHEMA, "bucket")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("series_id", F.col("_m")["timestart"].alias("last_time"),
-                            F.col("_m")["valor"].alias("valor"), F.col("_m")["id"].alias("obs_id"),
-                            _bucket("series_id").alias("bucket"))
-        table.upsert(rows, ["series_id"], f"b{batch_id:012d}")
+        run = f"b{batch_id:012d}"
+        if table.committed(run):
+            return
+        rows = _latest(_batch_readings(batch, values, as_of), "series_id").withColumn("bucket", _bucket("series_id"))
+        rows = table.stage(rows.select(*LATEST_SCHEMA.fieldNames()), f"{run}-in")
+        before = table.read().join(rows.select("series_id"), "series_id", "left_semi")
+        merged = _latest(rows.unionByName(before), "series_id").withColumn("bucket", _bucket("series_id"))
+        table.upsert(merged, ["series_id"], run)
 
-    return _run(latest.writeStream.outputMode("update").foreachBatch(upsert), paths, available_now)
+    return _run(observation_stream(spark, paths, files_per_batch).writeStream.foreachBatch(upsert), paths, available_now)
 
 
 def read_latest_values(spark: SparkSession, target: str) -> DataFrame:
@@ -182,7 +197,7 @@ def read_latest_values(spark: SparkSession, target: str) -> DataFrame:
 
 STATE_SCHEMA = T.StructType([
     T.StructField("unid", T.LongType()), T.StructField("last_time", T.TimestampType()),
-    T.StructField("valor", T.FloatType()), T.StructField("est", T.StringType()),
+    T.StructField("obs_id", T.LongType()), T.StructField("valor", T.FloatType()), T.StructField("est", T.StringType()),
     T.StructField("bucket", T.IntegerType())])
 
 CHANGE_SCHEMA = T.StructType([
@@ -197,11 +212,6 @@ def alert_state_stream(spark: SparkSession, paths: StreamPaths, values: DataFram
     """Upsert each station's latest level and alert state; log a change row whenever the state changes."""
     lv = series.filter(level_series(series)).select(F.col("id").alias("series_id"),
                                                      F.col("estacion_id").alias("unid"))
-    v = values.filter(is_valid(F.col("valor")))
-    readings = (observation_stream(spark, paths, files_per_batch)
-                .filter(F.col("timestart") <= ts_lit(as_of))
-                .join(v, F.col("id") == v["obs_id"]).join(lv, "series_id"))
-    latest = readings.groupBy("unid").agg(F.max(F.struct("timestart", "id", "valor")).alias("_m"))
     levels = alert_levels(alturas)
     table = KeyedRunTable(spark, f"{paths.target}/state", STATE_SCHEMA, "bucket")
     changes_root = f"{paths.target}/changes"
@@ -210,9 +220,10 @@ def alert_state_stream(spark: SparkSession, paths: StreamPaths, values: DataFram
         run = f"b{batch_id:012d}"
         if table.committed(run):
             return
-        rows = batch.select("unid", F.col("_m")["timestart"].alias("last_time"), F.col("_m")["valor"].alias("valor"))
-        rows = rows.join(levels, "unid", "left").select(
-            "unid", "last_time", "valor",
+        fresh = table.stage(_latest(_batch_readings(batch, values, as_of).join(lv, "series_id"), "unid"), f"{run}-new")
+        before = table.read().join(fresh.select("unid"), "unid", "left_semi")
+        rows = _latest(fresh.unionByName(before.select(*fresh.columns)), "unid").join(levels, "unid", "left").select(
+            "unid", "last_time", "obs_id", "valor",
             alert_code(F.col("valor"), F.col("nivel_de_evacuacion"), F.col("nivel_de_alerta"),
                        F.col("nivel_de_aguas_bajas"), F.col("n_rows").isNotNull()).alias("est"),
             _bucket("unid").alias("bucket"))
@@ -224,11 +235,11 @@ def alert_state_stream(spark: SparkSession, paths: StreamPaths, values: DataFram
         changed.write.mode("overwrite").parquet(f"{changes_root}/batch={batch_id}")
         table.upsert(rows, ["unid"], run)
 
-    return _run(latest.writeStream.outputMode("update").foreachBatch(upsert), paths, available_now)
+    return _run(observation_stream(spark, paths, files_per_batch).writeStream.foreachBatch(upsert), paths, available_now)
 
 
 def read_alert_states(spark: SparkSession, target: str) -> DataFrame:
-    return KeyedRunTable(spark, f"{target}/state", STATE_SCHEMA, "bucket").read().drop("bucket")
+    return KeyedRunTable(spark, f"{target}/state", STATE_SCHEMA, "bucket").read().drop("bucket", "obs_id")
 
 
 # ---------------------------------------------------------------------------
@@ -241,37 +252,54 @@ DAILY_SCHEMA = T.StructType([
     T.StructField("sum", T.DoubleType()), T.StructField("first_time", T.TimestampType()),
     T.StructField("last_time", T.TimestampType())])
 
-# Rows may arrive this long after later instants of their series and are still counted.
-LATE_ARRIVAL = "21 days"
+READINGS_SCHEMA = T.StructType([
+    T.StructField("id", T.LongType()), T.StructField("series_id", T.LongType()), T.StructField("timestart", T.TimestampType()),
+    T.StructField("valor", T.FloatType()), T.StructField("day", T.DateType()), T.StructField("batch", T.LongType())])
 
 
 def daily_stats_stream(spark: SparkSession, paths: StreamPaths, values: DataFrame, as_of: datetime,
-                       files_per_batch: int | None = None, available_now: bool = True,
-                       late_arrival: str = LATE_ARRIVAL):
-    """Maintain per (series, UTC day) statistics of clean readings; days touched by late rows are updated.
+                       files_per_batch: int | None = None, available_now: bool = True):
+    """Maintain per (series, UTC day) statistics of clean readings, however late they arrive.
 
-    The watermark bounds both the deduplication state and the aggregation
-    state to `late_arrival` behind the newest instant seen.
+    Each batch adds its readings to `<target>/readings/day=<day>/batch=<id>`, without those that the days already hold, and
+    computes the statistics of the series and days it touches anew. So a row counts once, no matter how far other series
+    are ahead of its own, and the query keeps no state.
     """
-    v = values.filter(is_clean(F.col("valor")))
-    obs = (observation_stream(spark, paths, files_per_batch)
-           .filter(F.col("timestart") <= ts_lit(as_of))
-           .withWatermark("timestart", late_arrival)
-           .dropDuplicates(["id", "timestart"]))
-    readings = obs.join(v, F.col("id") == v["obs_id"])
-    agg = (readings.groupBy("series_id", F.to_date("timestart").alias("day"))
-           .agg(F.count(F.lit(1)).alias("n"), F.min("valor").alias("min"), F.max("valor").alias("max"),
-                F.sum(F.col("valor").cast("double")).alias("sum"),
-                F.min("timestart").alias("first_time"), F.max("timestart").alias("last_time")))
-    table = KeyedRunTable(spark, paths.target, DAILY_SCHEMA, "day")
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch.select(*DAILY_SCHEMA.fieldNames()), ["series_id", "day"], f"b{batch_id:012d}")
+    table = KeyedRunTable(spark, f"{paths.target}/stats", DAILY_SCHEMA, "day")
+    folder = f"{paths.target}/readings"
+
+    def held(days: list, last_batch: int) -> DataFrame:
+        """Readings of the given days that the batches up to `last_batch` brought."""
+        try:
+            rows = spark.read.schema(READINGS_SCHEMA).parquet(folder)
+        except AnalysisException as exc:
+            if exc.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return spark.createDataFrame([], READINGS_SCHEMA)
+        return rows.filter(F.col("day").isin(days) & (F.col("batch") <= last_batch))
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.filter(F.col("timestart") <= ts_lit(as_of)).dropDuplicates(["id"])
+        v = values_in_id_range(values, rows).filter(is_clean(F.col("valor")))
+        rows = rows.join(v, rows["id"] == v["obs_id"]).select(
+            "id", "series_id", "timestart", "valor", F.to_date("timestart").alias("day"), F.lit(batch_id).cast("long").alias("batch"))
+        rows = table.stage(rows, f"b{batch_id:012d}-in")
+        days = [r["day"] for r in rows.select("day").distinct().collect()]
+        if not days:
+            return
+        (rows.join(held(days, batch_id - 1).select("day", "id"), ["day", "id"], "left_anti").select(*READINGS_SCHEMA.fieldNames())
+         .repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch").parquet(folder))
+        stats = (held(days, batch_id).join(rows.select("series_id", "day").distinct(), ["series_id", "day"], "left_semi")
+                 .groupBy("series_id", "day")
+                 .agg(F.count(F.lit(1)).alias("n"), F.min("valor").alias("min"), F.max("valor").alias("max"),
+                      F.sum(F.col("valor").cast("double")).alias("sum"),
+                      F.min("timestart").alias("first_time"), F.max("timestart").alias("last_time")))
+        table.upsert(stats.select(*DAILY_SCHEMA.fieldNames()), ["series_id", "day"], f"b{batch_id:012d}")
 
-    return _run(agg.writeStream.outputMode("update").foreachBatch(upsert), paths, available_now)
+    return _run(observation_stream(spark, paths, files_per_batch).writeStream.foreachBatch(add), paths, available_now)
 
 
 def read_daily_stats(spark: SparkSession, target: str) -> DataFrame:
-    t = KeyedRunTable(spark, target, DAILY_SCHEMA, "day").read()
+    t = KeyedRunTable(spark, f"{target}/stats", DAILY_SCHEMA, "day").read()
     return t.select("series_id", "day", "n", "min", "max", (F.col("sum") / F.col("n")).alias("mean"),
                     "first_time", "last_time")

@@ -107,9 +107,10 @@ def test_latest_value_survives_restart(spark, tables_dir):
     assert got == _rows(want, ["series_id", "last_time", "obs_id"])
 
 
-def test_daily_stats_stream_in_id_order_equals_batch(spark, tables_dir):
+@pytest.mark.parametrize("shuffle", [False, True])
+def test_daily_stats_stream_equals_batch_however_late_rows_are(spark, tables_dir, shuffle):
     t = Tables(spark, tables_dir)
-    pieces = _split(tables_dir, 4, shuffle=False)
+    pieces = _split(tables_dir, 4, shuffle=shuffle)
     paths = _paths("daily")
     _drop(paths, pieces, 0, 2)
     ST.daily_stats_stream(spark, paths, t.valores_num, AS_OF, files_per_batch=1)
