@@ -55,9 +55,13 @@ def _repeated_words(words: Column, window: int) -> Column:
             F.transform(at, lambda x, k: F.least(F.lit(window), F.coalesce(F.get(at, k + 1) - x, F.lit(window)))),
             F.lit(0).cast("long"), lambda total, x: total + x))
 
-    runs = F.transform(F.sequence(F.lit(1), F.size(words) - window + 1), lambda k: F.xxhash64(F.slice(words, k, window)))
-    some = _let(runs, lambda r: F.when(F.size(F.array_distinct(r)) < F.size(r), covered(r)).otherwise(0))
-    return F.when(F.size(words) >= window, some).otherwise(0).cast("long")
+    def repeated(words: Column) -> Column:
+        runs = F.transform(F.sequence(F.lit(1), F.size(words) - window + 1), lambda k: F.xxhash64(F.slice(words, k, window)))
+        some = _let(runs, lambda r: F.when(F.size(F.array_distinct(r)) < F.size(r), covered(r)).otherwise(0))
+        return F.when(F.size(words) >= window, some).otherwise(0).cast("long")
+
+    # A filter on the result is computed from the text itself, which must not be split again for every run.
+    return _let(words, repeated)
 
 
 def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -80,8 +84,6 @@ def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
 
 def by_rejection_per_cost(rows: DataFrame, rules: tuple[Rule, ...]) -> list[Rule]:
     """The rules in the order in which they reject most for their time, measured one by one on `rows`."""
-    rows = keep(rows)
-
     def measure(condition: str) -> tuple[float, float]:
         start = time.perf_counter()
         share = rows.agg(F.avg(F.expr(condition).cast("int"))).first()[0]
@@ -105,7 +107,8 @@ def apply_rules(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "t
     is null rejects nothing.
     """
     sample = docs.sample(fraction=min(1.0, sample_rows / max(docs.count(), 1)), seed=1)
+    measured = keep(text_statistics(sample, text)).where(f"not ({unless})")
     kept = F.when(F.expr(unless), False)
-    for rule in by_rejection_per_cost(text_statistics(sample, text).where(f"not ({unless})"), rules):
+    for rule in by_rejection_per_cost(measured, rules):
         kept = kept.when(F.expr(rule.rejects), False)
     return text_statistics(docs, text).withColumn("kept", kept.otherwise(True))
