@@ -32,7 +32,8 @@ class Rule(NamedTuple):
 RULES = (
     Rule("symbols", "10 * n_symbols > n_words"),
     Rule("word length", "word_chars not between 2 * n_words and 15 * n_words"),
-    Rule("repeated lines", "10 * n_dup_lines > 3 * (1 + regexp_count(text, '\\n'))"),
+    # One or two repeats say nothing about a text of a few lines.
+    Rule("repeated lines", "10 * (n_dup_lines - 2) > 3 * (1 + regexp_count(text, '\\n'))"),
     Rule("shouting", r"2 * regexp_count(text, '\\p{Lu}') > regexp_count(text, '\\p{L}')"),
     Rule("few letters", r"2 * regexp_count(text, '\\p{L}') < word_chars"),
 )
