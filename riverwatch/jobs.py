@@ -24,11 +24,13 @@ from riverwatch.functions.values import local_time as _local_time
 from riverwatch.sources.tables import Tables
 from riverwatch.operators import arrivals as A
 from riverwatch.operators import discharge as D
+from riverwatch.operators import floods as FL
 from riverwatch.operators import forecast as FC
 from riverwatch.operators import geometry as G
 from riverwatch.operators import history as H
 from riverwatch.operators import quality as Q
 from riverwatch.operators import river_network as W
+from riverwatch.operators import spikes as SP
 from riverwatch.operators import styles as S
 from riverwatch.plans import mapstate as M
 from riverwatch.plans.snapshots import ConditionHistory, ThresholdTable
@@ -365,6 +367,18 @@ def alert_episodes(spark, tables_dir, as_of=REPORT_AS_OF):
     return H.alert_episodes(clean, t.series, t.alturas_alerta)
 
 
+def flood_events(spark, tables_dir, as_of=REPORT_AS_OF):
+    """Alert episodes of neighbouring stations joined into floods."""
+    t, clean = _clean(spark, tables_dir, as_of)
+    return FL.flood_events(H.alert_episodes(clean, t.series, t.alturas_alerta), t.alturas_alerta, t.tramos)
+
+
+def level_spikes(spark, tables_dir, as_of=REPORT_AS_OF):
+    """Level readings far off from those around them."""
+    t, clean = _clean(spark, tables_dir, as_of)
+    return SP.level_spikes(clean, t.series)
+
+
 def max_daily_rise(spark, tables_dir, as_of=REPORT_AS_OF):
     t, clean = _clean(spark, tables_dir, as_of)
     return H.max_daily_rise(clean, t.series)
@@ -612,7 +626,7 @@ ALL_JOBS = (
     "latest_value_stream", "alert_state_stream", "daily_stats_stream", "series_quality", "repeated_instants",
     "late_observations", "stale_series", "stations_without_network", "network_table_conflicts",
     "alert_level_consistency", "percentile_consistency", "threshold_coverage", "reach_coverage", "network_coverage",
-    "daily_series_stats", "hourly_means", "daily_condition_history", "alert_episodes", "max_daily_rise",
+    "daily_series_stats", "hourly_means", "daily_condition_history", "alert_episodes", "flood_events", "level_spikes", "max_daily_rise",
     "series_gaps", "stations_reporting_approx", "percentile_thresholds_from_history",
     "percentile_thresholds_approx", "series_percentile_drift", "percentile_ref_refresh", "longest_line", "reach_load",
     "reach_unique_check", "reach_fk_check", "reach_geometry_check", "reach_length_check", "catchment_reach_summary",

@@ -107,6 +107,12 @@ def max_daily_rise(clean: DataFrame, series: DataFrame) -> DataFrame:
                     F.col("_k")["t2"].alias("t2"))
 
 
+def alarm_levels(alturas: DataFrame) -> DataFrame:
+    """(unid, A): greatest alert level of each station that has one."""
+    return (alturas.groupBy("unid").agg(F.max(F.when(F.col("estado") == "a", F.col("valor"))).alias("A"))
+            .filter(F.col("A").isNotNull()))
+
+
 def alert_episodes(clean: DataFrame, series: DataFrame, alturas: DataFrame) -> DataFrame:
     """Maximal runs of consecutive clean readings at or above the station's alert level.
 
@@ -115,9 +121,7 @@ def alert_episodes(clean: DataFrame, series: DataFrame, alturas: DataFrame) -> D
     task; runs touching a chunk edge are then stitched across consecutive
     chunks with readings, over a table of runs rather than of readings.
     """
-    a = (alturas.groupBy("unid").agg(F.max(F.when(F.col("estado") == "a", F.col("valor"))).alias("A"))
-         .filter(F.col("A").isNotNull()))
-    s = level_series_ids(series).join(a, "unid")
+    s = level_series_ids(series).join(alarm_levels(alturas), "unid")
     r = clean.join(s, "series_id").withColumn("_chunk", F.date_trunc("hour", "timestart")).withColumn(
         "_above", F.col("valor").cast("double") >= F.col("A"))
     wd = Window.partitionBy("series_id", "_chunk").orderBy("timestart", "id")
