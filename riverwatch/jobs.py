@@ -36,7 +36,7 @@ from riverwatch.plans import mapstate as M
 from riverwatch.plans.snapshots import ConditionHistory, ThresholdTable
 from riverwatch.session import checkpoint_root, new_work_dir, stage, stored
 from riverwatch.sources import geojson as GJ
-from riverwatch.sources.map_file import read_feature_collection
+from riverwatch.sources.map_file import read_document, read_feature_collection, write_document
 from riverwatch.streaming import loads as ST
 from riverwatch.streaming.notices import log_alert_notices
 from riverwatch.schemas import TABLES
@@ -595,6 +595,23 @@ def map_refresh_check(spark, tables_dir, as_of=REPORT_AS_OF):
     return M.refresh_faults(t.mapa_features, C.latest_layers(C.condition_report(t, default_params(as_of))))
 
 
+def map_file_refresh(spark, map_path, levels_path, discharges_path, target):
+    """Refresh the map at `map_path` from two latest-value layers, write it to the new file `target`, and return what it says.
+
+    All files are GeoJSON FeatureCollections. Everything but the features' `valor` and `estado` stays as it is. Fails on a
+    feature without a match before anything is written.
+    """
+    document = read_document(spark, map_path)
+    levels, discharges = (GJ.read_layer_features(read_feature_collection(spark, path), layer)
+                          for path, layer in ((levels_path, "alturas"), (discharges_path, "caudales")))
+    M.log_missing_series(GJ.parse_features(document.features))
+    refreshed = stored(M.refresh_map(document.features, levels.unionByName(discharges)).select("pos", "feature"))
+    write_document(document._replace(features=refreshed), target)
+    written = GJ.parse_features(read_feature_collection(spark, target))
+    of_series = lambda name, kind: F.when(F.col("has_series_id"), F.try_variant_get("_v", f"$.properties.{name}", kind)).alias(name)
+    return written.select("pos", "series_id", of_series("valor", "float"), of_series("estado", "string"), "n_properties")
+
+
 def geojson_export(spark, tables_dir, as_of=REPORT_AS_OF):
     """Write the published condition layer as one GeoJSON feature per line; return the written lines."""
     layer = condition_layer(spark, tables_dir, as_of)
