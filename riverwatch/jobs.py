@@ -28,6 +28,7 @@ from riverwatch.operators import floods as FL
 from riverwatch.operators import forecast as FC
 from riverwatch.operators import geometry as G
 from riverwatch.operators import history as H
+from riverwatch.operators import link_proposals as LP
 from riverwatch.operators import quality as Q
 from riverwatch.operators import river_network as W
 from riverwatch.operators import spikes as SP
@@ -532,6 +533,11 @@ def reach_upstream_tree(spark, tables_dir):
     return G.reach_upstream(_t(spark, tables_dir).tramos, spark)
 
 
+def reach_link_proposals(spark, tables_dir):
+    """For each reach without a working downstream link, the nearest reach it could drain into."""
+    return LP.link_proposals(_t(spark, tables_dir).tramos)
+
+
 def station_reach_offset(spark, tables_dir):
     t = _t(spark, tables_dir)
     return G.station_reach_offset(t.estaciones, t.tramos)
@@ -647,7 +653,7 @@ ALL_JOBS = (
     "series_gaps", "stations_reporting_approx", "percentile_thresholds_from_history",
     "percentile_thresholds_approx", "series_percentile_drift", "percentile_ref_refresh", "longest_line", "reach_load",
     "reach_unique_check", "reach_fk_check", "reach_geometry_check", "reach_length_check", "catchment_reach_summary",
-    "reach_downstream_path", "reach_upstream_tree", "station_reach_offset", "percentile_classes", "state_classes",
+    "reach_downstream_path", "reach_upstream_tree", "reach_link_proposals", "station_reach_offset", "percentile_classes", "state_classes",
     "alert_notices_stream", "upstream_alerts", "condition_revisions", "flood_travel_time", "rating_curve",
     "discharge_verification", "reporting_delay", "level_forecast", "map_refresh_check",
     "map_features_parse", "reach_import_from_map", "map_state", "geojson_export", "condition_snapshot_merge",
