@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riverwatch import jobs
+from riverwatch.schemas import TABLES
 from riverwatch.sources.tables import Tables
 from riverwatch.streaming import loads as ST
 from riverwatch.streaming.notices import log_alert_notices
@@ -178,3 +179,21 @@ def test_notices_do_not_depend_on_batches_or_restarts(spark, tables_dir, tmp_pat
         out = log_alert_notices(t, *where, files_per_batch=1, close=last == 5)
     whole = jobs.alert_notices_stream(spark, tables_dir)
     assert _rows(out, whole.columns) == _rows(whole, whole.columns) != []
+
+
+@pytest.mark.parametrize("files", [0, 3])
+def test_streams_read_a_table_in_one_file_or_a_folder(spark, tmp_path, files):
+    """Made-up readings, written as a single file (0) or as a folder of several."""
+    at = datetime(2026, 11, 1, tzinfo=timezone.utc)
+    tables = {"observaciones": [(k, 1, at, at) for k in range(30)], "valores_num": [(k, float(k)) for k in range(30)],
+              "series": [(1, 7, 2, 1, 11)]}
+    for name, rows in tables.items():
+        path, table = tmp_path / f"{name}.parquet", spark.createDataFrame(rows, TABLES[name])
+        if files:
+            table.repartition(files).write.parquet(str(path))
+        else:
+            pq.write_table(table.toArrow(), path)
+    loaded = jobs.observations_stream_load(spark, str(tmp_path))
+    assert _rows(loaded, ["obs_id", "valor"]) == [(k, float(k)) for k in range(30)]
+    assert [r["obs_id"] for r in jobs.latest_value_stream(spark, str(tmp_path)).collect()] == [29]
+    assert [r["n"] for r in jobs.daily_stats_stream(spark, str(tmp_path)).collect()] == [30]
