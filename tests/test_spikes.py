@@ -1,9 +1,13 @@
 """Level spikes against medians taken anew for every reading, where windows are dense, tied or short."""
 
 import random
+import time
 from datetime import datetime, timedelta, timezone
 from statistics import median
 
+import pyarrow as pa
+
+from riverwatch.operators import spikes
 from riverwatch.operators.spikes import level_spikes
 
 
@@ -32,3 +36,26 @@ def test_spikes_equal_those_of_whole_windows(spark):
     found = level_spikes(clean, series).collect()
     assert len(expected) > 20 and len(found) == len(expected)
     assert {r["obs_id"]: tuple(r)[1:] for r in found} == expected
+
+
+def test_a_dense_day_of_distinct_levels_takes_seconds(spark):
+    """Made-up readings, one a second, none at the level of another."""
+    clean = spark.range(60_000).selectExpr("id", "1L as series_id", "timestamp_seconds(1788220800 + id) as timestart",
+                                           "cast(if(id = 777, 1e6, pmod(id * 7919, 60000)) as float) as valor")
+    series = spark.createDataFrame([(1, 7, 2, 1, 11)], "id long, estacion_id long, var_id long, proc_id long, unit_id long")
+    start = time.monotonic()
+    assert [r["obs_id"] for r in level_spikes(clean, series).collect()] == [777]
+    assert time.monotonic() - start < 60
+
+
+def test_days_are_judged_whole_wherever_blocks_end(monkeypatch):
+    rng = random.Random(3)
+    hour = 3_600_000_000
+    rows = [(series, day, day * 24 * hour + k * hour, rng.choice([1.0, 1.1, 1.2, 9.0]), k)
+            for series in (1, 2) for day in range(4) for k in range(-12, 37)]
+    table = pa.table(dict(zip(("series_id", "day", "at", "valor", "id"), zip(*rows), strict=True)))
+    found = []
+    for size in (1000, 20, 1):
+        monkeypatch.setattr(spikes, "BLOCK_ROWS", size)
+        found.append([r for batch in spikes._judged(iter(table.to_batches(max_chunksize=7))) for r in batch.to_pylist()])
+    assert found[0] and found[0] == found[1] == found[2]
