@@ -49,6 +49,7 @@ def level_forecast(clean: DataFrame, series: DataFrame, first: date, last: date)
     outcome = known.select("series_id", "day", F.col("mean").alias("observed"))
     pairs = known.withColumn("day", F.date_add("day", 1)).join(outcome, ["series_id", "day"])
     late, rise = _weights(pairs.where(F.col("day") < F.lit(first)).withColumn("change", F.col("observed") - F.col("mean")))
-    forecast: Column = F.col("mean") + late * F.col("late") + rise * F.col("rise")
+    # Sums of doubles depend on their order in the last digits, which rounding hides.
+    forecast: Column = F.round(F.col("mean") + late * F.col("late") + rise * F.col("rise"), 9)
     return pairs.where(F.col("day").between(F.lit(first), F.lit(last))).select(
         "series_id", "day", forecast.alias("forecast"), F.col("mean").alias("persistence"), "observed")
