@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from riverwatch.functions.classes import condition
 from riverwatch.operators.ordering import running_totals
 from riverwatch.operators.percentiles import band_match, threshold_arrays
+from riverwatch.session import stored
+
+# Observations and receptions that one task brings together.
+TASK_ROWS = 1_000_000
 
 
 def first_arrivals(receptions: DataFrame) -> DataFrame:
@@ -43,10 +47,15 @@ def reporting_delay(networks: DataFrame, stations: DataFrame, series: DataFrame,
     """
     tables = series.select(F.col("id").alias("series_id"), F.col("estacion_id").alias("unid")).join(
         stations.select("unid", "tabla"), "unid").join(networks.select(F.col("tabla_id").alias("tabla")).distinct(), "tabla")
-    seen = obs.select("id", "series_id", "timestart").dropDuplicates(["id"]).join(tables.select("series_id", "tabla"), "series_id")
+    unknown = lambda kind, name: F.lit(None).cast(kind).alias(name)
+    events = obs.select("id", "series_id", "timestart", unknown("timestamp", "recibido")).union(receptions.where("obs_id is not null").select(
+        "obs_id", unknown("long", "series_id"), unknown("timestamp", "timestart"), "recibido"))
+    # Parted by id before anything is grouped, so no task holds more than its share, however large the tables.
+    seen = events.repartition(1 + (obs.count() + receptions.count()) // TASK_ROWS, "id").groupBy("id").agg(
+        F.first("series_id", True).alias("series_id"), F.first("timestart", True).alias("timestart"), F.min("recibido").alias("arrived"))
     delay = F.unix_micros("arrived") - F.unix_micros("timestart")
-    delays = (seen.join(first_arrivals(receptions), F.col("id") == F.col("obs_id"), "left")
-              .groupBy("tabla", delay.alias("delay")).agg(F.count(F.lit(1)).alias("rows")))
+    delays = stored(seen.join(tables.select("series_id", "tabla"), "series_id")
+                    .groupBy("tabla", delay.alias("delay")).agg(F.count(F.lit(1)).alias("rows")))
     ranked = running_totals(delays.where("delay is not null"), "tabla", ["delay"], "rows")
     at = lambda percent: F.min(F.when(F.col("upto") * 100 >= F.col("n") * percent, F.col("delay"))) / 3.6e9
     quantiles = ranked.groupBy("tabla").agg(at(50).alias("median_hours"), at(95).alias("p95_hours"))
