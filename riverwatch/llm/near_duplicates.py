@@ -8,7 +8,7 @@ Of a large group of near copies, some have changed so much that they are similar
 Such pairs are told by parities: of every set, 1024 bits say whether an odd number of its shingles hash to each place.
 Two sets differ in at least as many shingles as in bits, so no similar pair is lost.
 
-Shingles that a sample found frequent come last in the order, so inverted lists stay short. A sketch is so long that
+Frequent shingles, counted over all documents, come last in the order, so inverted lists stay short. A sketch is so long that
 two similar documents miss each other with a probability below 1e-12 (see `_sketch_lengths`).
 """
 
@@ -25,9 +25,9 @@ from riverwatch.llm.frames import compute, keep, pack, values
 from riverwatch.llm.text_arrays import (LOWER, NOT_SPACE, SubstringHash, mix, owners, sequence_hash, text_blocks,
                                         word_bounds)
 
-# Documents in the sample that tells frequent shingles, and in how many of them a frequent one is found.
-SAMPLE_ROWS = 20_000
+# A frequent shingle is found in this many documents at least, and in one of so many.
 FREQUENT_ROWS = 10
+FREQUENT_SHARE = 2000
 # Rounds in which documents are compared with one central document each, before all pairs left are.
 ROUNDS = 1
 # Documents of one inverted list that a task compares with each other at a time.
@@ -70,7 +70,7 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int,
     return found[new], np.searchsorted(owner[new], np.arange(len(offsets)))
 
 
-def _sample_counts(batch: pa.RecordBatch, text: str, size: int) -> list[pa.Array]:
+def _found(batch: pa.RecordBatch, text: str, size: int) -> list[pa.Array]:
     sets = [np.split(*_cut(shingle_sets(data, offsets, size)))
             for _, _, data, offsets in text_blocks(values(batch, text))]
     return [pa.array([x.view(np.int64) for part in sets for x in part], pa.list_(pa.int64()))]
@@ -80,19 +80,17 @@ def _cut(sets: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return sets[0], sets[1][1:-1]
 
 
-def _frequent(docs: DataFrame, text: str, size: int, rows: int) -> tuple[np.ndarray, np.ndarray]:
-    """Shingles found in many sampled documents, sorted, with a class from 1 to 7 that grows with their number.
+def _frequent(docs: DataFrame, text: str, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles found in many documents, sorted, with a class from 1 to 7 that grows with their number.
 
-    At most `rows` / FREQUENT_ROWS times a document's shingles can be among them.
+    At most FREQUENT_SHARE times a document's shingles can be among them.
     """
-    part = max(1, docs.count() // rows)
-    sample = docs.select(text).where(F.pmod(F.xxhash64(text), F.lit(part)) == 0).distinct()
-    counts = (compute(pack(sample), lambda batch: _sample_counts(batch, text, size), "found array<long>")
-              .select(F.explode("found").alias("found")).groupBy("found").count()
-              .where(F.col("count") >= FREQUENT_ROWS).toArrow())
+    least = max(FREQUENT_ROWS, docs.count() / FREQUENT_SHARE)
+    counts = (compute(pack(docs.select(text)), lambda batch: _found(batch, text, size), "found array<long>")
+              .select(F.explode("found").alias("found")).groupBy("found").count().where(F.col("count") >= least).toArrow())
     found = counts["found"].to_numpy().view(np.uint64)
     order = np.argsort(found)
-    grade = np.clip(np.log2(counts["count"].to_numpy() / FREQUENT_ROWS) + 1, 1, 7).astype(np.uint64)
+    grade = np.clip(np.log2(counts["count"].to_numpy() / least) + 1, 1, 7).astype(np.uint64)
     return found[order], grade[order]
 
 
@@ -189,8 +187,7 @@ def _similar(texts: pa.Table, pairs: pa.Table, size: int, percent: int) -> pa.Ta
     return pairs.select(["a", "b"]).take(pa.array(np.unique(pair[order[similar]])))
 
 
-def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80,
-                    sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents linked by similar shingle sets: (`doc_id`, n_shingles, component_id).
 
     Two documents are linked if the Jaccard similarity of their sets of `size`-word shingles is at least `percent` %;
@@ -206,7 +203,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """
     spark = docs.sparkSession
     docs = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
-    frequent = spark.sparkContext.broadcast(_frequent(docs, "text", size, sample_rows))
+    frequent = spark.sparkContext.broadcast(_frequent(docs, "text", size))
     sketches = keep(compute(pack(docs), lambda batch: _sketches(batch, "text", size, percent, frequent),
                             "n long, set_a long, set_b long, parity array<long>, sketch array<long>")
                     .select("row.id", "n", "set_a", "set_b", "parity", "sketch"))

@@ -14,7 +14,7 @@ from corpus_pipeline import distinct_documents, mixed_documents
 from riverwatch.llm.components import components
 from riverwatch.llm.decontamination import benchmark_hits
 from riverwatch.llm.mixing import mix_sources, source_targets
-from riverwatch.llm.near_duplicates import near_duplicates
+from riverwatch.llm.near_duplicates import _frequent, near_duplicates
 from riverwatch.llm.page_text import main_text, page_blocks
 from riverwatch.llm.repeated_passages import remove_repeated
 from riverwatch.llm.token_counts import UnigramCounter, counter_from_file, token_counts
@@ -72,6 +72,13 @@ def test_near_copies_of_every_text_of_an_id_are_linked(spark):
     assert {(r["doc_id"], r["component_id"]) for r in out} == {(k, 1) for k in range(1, 6)} | {(9, 9)}
 
 
+def test_frequent_shingles_are_counted_over_all_documents(spark):
+    """Made-up documents: 400 pairs of words, half of them in just enough documents to be frequent, half in one too few."""
+    rows = spark.range(45_000).selectExpr("""concat(case when id < 200 * 23 then concat('a', id div 23, ' b ')
+        when id < 200 * 45 then concat('c', (id - 200 * 23) div 22, ' d ') else '' end, 'x', id) as text""")
+    assert len(_frequent(rows, "text", 2)[0]) == 200
+
+
 def test_components_of_a_chain_a_star_and_loops(spark):
     edges = [(k, k + 1) for k in range(1, 40)] + [(100, k) for k in range(101, 160)] + [(7, 7), (200, 201), (201, 200), (1, None)]
     out = {r[0]: r[1] for r in components(spark.createDataFrame(edges, "x long, y long")).collect()}
