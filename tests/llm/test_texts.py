@@ -72,11 +72,12 @@ def test_near_copies_of_every_text_of_an_id_are_linked(spark):
     assert {(r["doc_id"], r["component_id"]) for r in out} == {(k, 1) for k in range(1, 6)} | {(9, 9)}
 
 
-def test_frequent_shingles_are_counted_over_all_documents(spark):
-    """Made-up documents: 400 pairs of words, half of them in just enough documents to be frequent, half in one too few."""
-    rows = spark.range(45_000).selectExpr("""concat(case when id < 200 * 23 then concat('a', id div 23, ' b ')
-        when id < 200 * 45 then concat('c', (id - 200 * 23) div 22, ' d ') else '' end, 'x', id) as text""")
-    assert len(_frequent(rows, "text", 2)[0]) == 200
+@pytest.mark.parametrize("size", [2, 5])
+def test_frequent_shingles_are_counted_over_all_documents(spark, size):
+    """Made-up documents: 400 runs of words, half of them in just enough documents to be frequent, half in one too few."""
+    rows = spark.range(45_000).selectExpr(f"""concat(case when id < 200 * 23 then concat('a', id div 23, repeat(' b', {size - 1}), ' ')
+        when id < 200 * 45 then concat('c', (id - 200 * 23) div 22, repeat(' d', {size - 1}), ' ') else '' end, 'x', id) as text""")
+    assert len(_frequent(rows, "text", size)[0]) == 200
 
 
 def test_components_of_a_chain_a_star_and_loops(spark):
