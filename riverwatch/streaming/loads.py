daily_stats_stream: add new readings to the statistics of their days

Symptom: A batch of the stream copied its readings to a staging folder, then read them again several times, and worked out the statistics of its days from all readings that those days held.
Evidence: Over 6.3 million observations and as many values, 46.4 million rows were read and 523 MB shuffled, with 495 CPU seconds and 0.41 GB of disk for 0.08 GB of input (CPU seconds are per GB of input). Repeated observations were removed twice, once only to find the range of their ids.
Fix: One row a day now tells which days and ids a batch spans. Its readings are written once, under their days, and merged into the counts, extremes and sums that the days already have.
Effect: at 1 GB of input CPU 1088 -> 820 s, shuffle 5.63 -> 3.09 GB, spill 0.00 -> 0.00 GB, read 3.12 -> 2.06 GB, longest task 13 -> 18 s, peak JVM execution memory of a task 805 -> 872 MB; at 6 GB of input CPU 4196 -> 2736 s, shuffle 36.01 -> 19.25 GB, spill 1.97 -> 2.23 GB, read 21.21 -> 13.41 GB, longest task 41 -> 40 s, peak JVM execution memory of a task 973 -> 805 MB; with hot keys, at 1 GB of input CPU 897 -> 766 s, shuffle 5.54 -> 3.06 GB, spill 0.00 -> 0.00 GB, read 3.06 -> 2.04 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 805 -> 872 MB.

@@ -262,39 +262,46 @@ def daily_stats_stream(spark: SparkSession, paths: StreamPaths, values: DataFram
     """Maintain per (series, UTC day) statistics of clean readings, however late they arrive.
 
     Each batch adds its readings to `<target>/readings/day=<day>/batch=<id>`, without those that the days already hold, and
-    computes the statistics of the series and days it touches anew. So a row counts once, no matter how far other series
-    are ahead of its own, and the query keeps no state.
+    then counts what it added into the statistics of those days. So a row counts once, no matter how far other series are
+    ahead of its own, and the query keeps no state.
     """
     table = KeyedRunTable(spark, f"{paths.target}/stats", DAILY_SCHEMA, "day")
     folder = f"{paths.target}/readings"
 
-    def held(days: list, last_batch: int) -> DataFrame:
-        """Readings of the given days that the batches up to `last_batch` brought."""
+    def readings(days: list) -> DataFrame | None:
+        """Readings of the given days; None before the first batch."""
         try:
             rows = spark.read.schema(READINGS_SCHEMA).parquet(folder)
         except AnalysisException as exc:
             if exc.getCondition() != "PATH_NOT_FOUND":
                 raise
-            return spark.createDataFrame([], READINGS_SCHEMA)
-        return rows.filter(F.col("day").isin(days) & (F.col("batch") <= last_batch))
+            return None
+        return rows.filter(F.col("day").isin(days))
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.filter(F.col("timestart") <= ts_lit(as_of)).dropDuplicates(["id"])
-        v = values_in_id_range(values, rows).filter(is_clean(F.col("valor")))
-        rows = rows.join(v, rows["id"] == v["obs_id"]).select(
-            "id", "series_id", "timestart", "valor", F.to_date("timestart").alias("day"), F.lit(batch_id).cast("long").alias("batch"))
-        rows = table.stage(rows, f"b{batch_id:012d}-in")
-        days = [r["day"] for r in rows.select("day").distinct().collect()]
+        run = f"b{batch_id:012d}"
+        known = batch.filter(F.col("timestart") <= ts_lit(as_of)).withColumn("day", F.to_date("timestart"))
+        # One row a day tells which days and which ids the batch spans.
+        spans = table.stage(known.groupBy("day").agg(F.array(F.min("id"), F.max("id")).alias("ids")), f"{run}-in")
+        days = [r["day"] for r in spans.select("day").collect()]
         if not days:
             return
-        (rows.join(held(days, batch_id - 1).select("day", "id"), ["day", "id"], "left_anti").select(*READINGS_SCHEMA.fieldNames())
+        v = values_in_id_range(values, spans.select(F.explode("ids").alias("id"))).filter(is_clean(F.col("valor")))
+        rows = known.dropDuplicates(["id"]).join(v, F.col("id") == v["obs_id"])
+        held = readings(days)
+        if held is not None:
+            rows = rows.join(held.filter(F.col("batch") < batch_id).select("day", "id"), ["day", "id"], "left_anti")
+        (rows.withColumn("batch", F.lit(batch_id).cast("long")).select(*READINGS_SCHEMA.fieldNames())
          .repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch").parquet(folder))
-        stats = (held(days, batch_id).join(rows.select("series_id", "day").distinct(), ["series_id", "day"], "left_semi")
-                 .groupBy("series_id", "day")
-                 .agg(F.count(F.lit(1)).alias("n"), F.min("valor").alias("min"), F.max("valor").alias("max"),
-                      F.sum(F.col("valor").cast("double")).alias("sum"),
-                      F.min("timestart").alias("first_time"), F.max("timestart").alias("last_time")))
-        table.upsert(stats.select(*DAILY_SCHEMA.fieldNames()), ["series_id", "day"], f"b{batch_id:012d}")
+
+        # Every new reading as the statistics of one reading, to be merged with those that its day has.
+        added = readings(days).filter((F.col("batch") == batch_id) & F.col("series_id").isNotNull()).select(
+            "series_id", "day", F.lit(1).cast("long").alias("n"), F.col("valor").alias("min"), F.col("valor").alias("max"),
+            F.col("valor").cast("double").alias("sum"), F.col("timestart").alias("first_time"), F.col("timestart").alias("last_time"))
+        stats = added.unionByName(table.read().filter(F.col("day").isin(days))).groupBy("series_id", "day").agg(
+            F.sum("n").alias("n"), F.min("min").alias("min"), F.max("max").alias("max"), F.sum("sum").alias("sum"),
+            F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time"))
+        table.upsert(stats.select(*DAILY_SCHEMA.fieldNames()), ["series_id", "day"], run)
 
     return _run(observation_stream(spark, paths, files_per_batch).writeStream.foreachBatch(add), paths, available_now)
 

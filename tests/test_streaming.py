@@ -121,6 +121,32 @@ def test_daily_stats_stream_equals_batch_however_late_rows_are(spark, tables_dir
     assert _rows(ST.read_daily_stats(spark, paths.target), cols) == _rows(jobs.daily_series_stats(spark, tables_dir), cols)
 
 
+def test_daily_stats_stream_adds_each_batch_to_the_days_it_touches(spark):
+    """Made-up readings: repeats within and across batches, missing series and instants, and batches without clean readings."""
+    at = lambda hour: datetime(2026, 11, 1, hour, tzinfo=timezone.utc)
+    values = spark.createDataFrame(
+        [(1, 1.0), (2, 9.0), (3, 9.0), (4, float("nan")), (5, 4.0), (6, -2.0), (7, None), (8, 7.0)], TABLES["valores_num"])
+    batches = [[(4, 1, at(1), None), (7, 1, at(1), None)],                                   # nothing clean
+               [(1, 1, at(5), None)] * 2 + [(2, None, at(6), None), (3, 1, None, None), (8, 2, at(7), None)],
+               [(3, 1, None, None)],                                                         # no day
+               [(1, 1, at(5), None), (5, 1, at(9), None), (6, 1, at(2), None)]]              # one repeated, one late
+    paths = _paths("days")
+    for k, rows in enumerate(batches):
+        pq.write_table(spark.createDataFrame(rows, TABLES["observaciones"]).toArrow(), os.path.join(paths.source, f"{k}.parquet"))
+        ST.daily_stats_stream(spark, paths, values, AS_OF, files_per_batch=1)
+    stats = ST.read_daily_stats(spark, paths.target).withColumns({c: F.hour(c) for c in ("first_time", "last_time")})
+    assert _rows(stats.drop("day"), stats.drop("day").columns) == [(1, 3, -2.0, 4.0, 1.0, 2, 9), (2, 1, 7.0, 7.0, 7.0, 7, 7)]
+
+
+def test_daily_stats_stream_does_not_copy_its_input(spark, tables_dir):
+    """Readings are written once, under their days; only one row a day is staged before."""
+    paths = _paths("once")
+    _drop(paths, _split(tables_dir, 1, shuffle=False), 0, 1)
+    ST.daily_stats_stream(spark, paths, Tables(spark, tables_dir).valores_num, AS_OF)
+    staged = spark.read.parquet(f"{paths.target}/stats/staging/run=b000000000000-in")
+    assert staged.count() == staged.select("day").distinct().count() > 0
+
+
 def test_alert_state_stream_logs_changes(spark, tables_dir):
     t = Tables(spark, tables_dir)
     pieces = _split(tables_dir, 3, shuffle=False)
