alert_notices_stream: look the readings of a batch up once

Symptom: Each batch joined receptions, observations and values twice, once for the refused readings and once for the notices, and looked for its newest instant again in every step.
Evidence: Over 6.3 million receptions with their observations and values, 86.2 million rows were read and 487 MB shuffled, with 455 CPU seconds per GB of input and 0.37 GB of disk for 0.11 GB of input.
Fix: One pass finds the newest instant and the range of ids. Observations of other series are dropped before the join, its result is stored and used for both, and only instants that changed a state or are a station's last are kept.
Effect: at 1 GB of input CPU 1256 -> 679 s, shuffle 5.65 -> 2.86 GB, spill 0.00 -> 0.00 GB, read 3.84 -> 1.91 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 671 -> 1040 MB; at 6 GB of input CPU 5267 -> 3356 s, shuffle 33.65 -> 17.32 GB, spill 0.00 -> 0.00 GB, read 23.02 -> 12.01 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 803 -> 604 MB; with hot keys, at 1 GB of input CPU 1038 -> 953 s, shuffle 5.41 -> 2.57 GB, spill 0.00 -> 0.00 GB, read 3.77 -> 1.84 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 705 -> 973 MB.

@@ -45,19 +45,17 @@ class NoticeLog:
         self.stations = level_series_ids(tables.series)
         self.levels = alert_levels(tables.alturas_alerta)
 
-    def _readings(self, received: DataFrame) -> DataFrame:
-        """Level readings of the observations received: unid, obs_id, recibido, timestart, valor.
+    def _readings(self, arrived: DataFrame, low: int | None, high: int | None) -> DataFrame:
+        """Level readings of the observations that arrived: unid, obs_id, recibido, timestart, valor.
 
-        Only the part of the tables within the batch's range of ids is read.
+        Only the part of the tables from id `low` to `high`, the batch's range, is read.
         """
-        low, high = received.agg(F.min("obs_id"), F.max("obs_id")).first()
         if low is None:
             low, high = 0, -1
-        obs = self.tables.observaciones.where(F.col("id").between(low, high)).select(
-            F.col("id").alias("obs_id"), "series_id", "timestart").dropDuplicates(["obs_id"])
+        obs = self.tables.observaciones.where(F.col("id").between(low, high)).join(self.stations, "series_id").select(
+            F.col("id").alias("obs_id"), "unid", "timestart").dropDuplicates(["obs_id"])
         values = self.tables.valores_num.where(F.col("obs_id").between(low, high) & is_valid(F.col("valor")))
-        return received.join(obs, "obs_id").join(self.stations, "series_id").join(values, "obs_id").select(
-            "unid", "obs_id", "recibido", "timestart", "valor")
+        return arrived.join(obs, "obs_id").join(values, "obs_id").select("unid", "obs_id", "recibido", "timestart", "valor")
 
     def _est(self, valor: Column) -> Column:
         return alert_code(valor, F.col("nivel_de_evacuacion"), F.col("nivel_de_alerta"), F.col("nivel_de_aguas_bajas"),
@@ -71,34 +69,34 @@ class NoticeLog:
         """
         before, own = f"{self.target}/state/batch={batch - 1}", f"{self.target}/state/batch={batch}"
         write = lambda df, path: df.write.mode("overwrite").parquet(path)
-        # An observation arrives when it is first received.
-        arrived = received.select("obs_id", "recibido").unionByName(_saved(self.spark, f"{before}/waiting", _WAITING))
-        write(arrived.groupBy("obs_id").agg(F.min("recibido").alias("recibido")), f"{own}/received")
-        arrived = self.spark.read.schema(_WAITING).parquet(f"{own}/received")
-        newest = arrived.agg(F.max("recibido").alias("newest"))
-        waits = F.lit(False) if close else F.col("recibido") == F.col("newest")
-        arrived = arrived.crossJoin(F.broadcast(newest))  # one row
-        write(arrived.where(waits).select("obs_id", "recibido"), f"{own}/waiting")
+        received = received.select("obs_id", "recibido").unionByName(_saved(self.spark, f"{before}/waiting", _WAITING))
+        newest, low, high = received.agg(F.unix_micros(F.max("recibido")), F.min("obs_id"), F.max("obs_id")).first()
+        waits = F.lit(False) if close else F.col("recibido") == F.timestamp_micros(F.lit(newest).cast("long"))
+        write(received.where(waits), f"{own}/waiting")
 
+        # An observation arrives when it is first received.
+        arrived = received.where(~waits).groupBy("obs_id").agg(F.min("recibido").alias("recibido"))
         refused = _saved(self.spark, f"{before}/refused", _REFUSED)
-        readings = self._readings(arrived.where(~waits).select("obs_id", "recibido")).join(refused, "obs_id", "left_anti")
-        early = F.col("timestart") > F.col("recibido")
-        write(refused.union(readings.where(early).select("obs_id")), f"{own}/refused")
+        readings = self._readings(arrived, low, high).join(refused, "obs_id", "left_anti").withColumn(
+            "early", F.col("timestart") > F.col("recibido"))
+        write(readings, f"{own}/readings")
+        readings = self.spark.read.schema(readings.schema).parquet(f"{own}/readings")
+        write(refused.union(readings.where("early").select("obs_id")), f"{own}/refused")
 
         # One row for each station and instant, after one with what the station had before.
         state = _saved(self.spark, f"{before}/stations", _STATE)
-        instants = readings.where(~early).groupBy("unid", "recibido").agg(
+        instants = readings.where("not early").groupBy("unid", "recibido").agg(
             F.max(F.struct("timestart", "obs_id", "valor")).alias("reading"))
         rows = instants.unionByName(state.select("unid", F.lit(None).cast("timestamp").alias("recibido"), "reading"))
         order = Window.partitionBy("unid").orderBy(F.col("recibido").asc_nulls_first())
         rows = rows.withColumn("reading", F.max("reading").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
         rows = rows.join(self.levels, "unid", "left").select("unid", "recibido", "reading", self._est(F.col("reading.valor")).alias("est"))
         rows = rows.withColumns({"prev_est": F.lag("est").over(order), "next": F.lead("est").over(order)})
-        write(rows, f"{own}/steps")
+        changed = "recibido is not null and not (est <=> prev_est)"
+        write(rows.where(f"next is null or ({changed})"), f"{own}/steps")
         rows = self.spark.read.schema(rows.schema).parquet(f"{own}/steps")
         write(rows.where("next is null").select("unid", "reading", "est"), f"{own}/stations")
-        notices = rows.where("recibido is not null and not (est <=> prev_est)").select(
-            "unid", "recibido", "est", "prev_est", "reading.timestart", "reading.valor")
+        notices = rows.where(changed).select("unid", "recibido", "est", "prev_est", "reading.timestart", "reading.valor")
         write(notices, f"{self.target}/notices/batch={batch}")
         write(self.spark.range(batch, batch + 1), f"{self.target}/batches/nr={batch}")
 

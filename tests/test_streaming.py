@@ -207,6 +207,31 @@ def test_notices_do_not_depend_on_batches_or_restarts(spark, tables_dir, tmp_pat
     assert _rows(out, whole.columns) == _rows(whole, whole.columns) != []
 
 
+def test_notices_count_a_reading_at_its_first_arrival(spark, tmp_path):
+    """Made-up readings of one station: late, repeated, stamped ahead of their arrival, without value or instant."""
+    at = lambda hour: datetime(2026, 11, 1, hour, tzinfo=timezone.utc)
+    readings = {1: (1, 1.0), 2: (3, 9.0), 3: (4, 6.0), 4: (0, 9.0), 5: (6, 2.0), 6: (6, float("nan")), 7: (None, 9.0), 8: (7, 2.5)}
+    tables = {"observaciones": [(k, 1, None if hour is None else at(hour), None) for k, (hour, _) in readings.items()] * 2,
+              "valores_num": [(k, valor) for k, (_, valor) in readings.items()],
+              "series": [(1, 7, 2, 1, 11)], "alturas_alerta": [(7, "a", 5.0)]}
+    t = Tables.of(spark, **{name: spark.createDataFrame(rows, TABLES[name]) for name, rows in tables.items()})
+    # Reading 2 comes an hour too early, and again when its time has passed; the load of 5 o'clock is parted.
+    received = [[(1, 2), (2, 2), (3, 4), (3, 5)], [(2, 5), (4, 5), (7, 5), (5, 6), (6, 6), (5, None), (8, 7)]]
+    (tmp_path / "receptions").mkdir()
+    for k, rows in enumerate(received):
+        rows = [(10 * k + i, obs, None if hour is None else at(hour)) for i, (obs, hour) in enumerate(rows)]
+        path = tmp_path / "receptions" / f"part-{k}.parquet"
+        pq.write_table(spark.createDataFrame(rows, TABLES["recepciones"]).toArrow(), path)
+        os.utime(path, (1_700_000_000 + 10 * k,) * 2)
+    where = (str(tmp_path / "receptions"), str(tmp_path / "checkpoint"), str(tmp_path / "log"))
+    notices = log_alert_notices(t, *where, files_per_batch=1, close=True)
+    notices = notices.select(F.hour("recibido").alias("hour"), "est", F.coalesce("prev_est", F.lit("-")).alias("prev_est"), "valor")
+    assert _rows(notices, notices.columns) == [(2, "n", "-", 1.0), (4, "a", "n", 6.0), (6, "n", "a", 2.0)]
+    # An instant that changed nothing isn't kept, unless it is the station's last.
+    steps = spark.read.parquet(str(tmp_path / "log/state/batch=1/steps"))
+    assert steps.where("next is not null and est <=> prev_est").count() == 0 < steps.count()
+
+
 @pytest.mark.parametrize("files", [0, 3])
 def test_streams_read_a_table_in_one_file_or_a_folder(spark, tmp_path, files):
     """Made-up readings, written as a single file (0) or as a folder of several."""
