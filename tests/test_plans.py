@@ -42,3 +42,9 @@ def test_condition_report_reads_the_windowed_rows_once(spark, capsys):
     scans = [b for b in re.split(r"\n\(\d+\) ", plan) if b.startswith("Scan parquet")]
     assert not [b for b in scans if "observaciones.parquet" in b or "valores_num.parquet" in b]
     assert any(b.startswith("Scan ExistingRDD") for b in re.split(r"\n\(\d+\) ", plan))
+
+
+def test_repeated_instants_are_found_before_the_join_with_values(spark, capsys):
+    plan = _formatted(jobs.repeated_instants(spark, data_dir("sf0.01")), capsys)
+    # In the tree, the join stands above what it reads.
+    assert re.search(r"Join.*\+- .*Filter.*\+- .*Window.*Scan parquet", plan.split("\n(1) ")[0], re.DOTALL)

@@ -12,8 +12,10 @@ from riverwatch.functions.classes import trend
 from riverwatch.operators import geometry as G
 from riverwatch.operators import latest as L
 from riverwatch.operators import percentiles as P
+from riverwatch.operators import quality as Q
 from riverwatch.params import ReportParams
 from riverwatch.plans.mapstate import refresh_map
+from riverwatch.schemas import TABLES
 
 AS_OF = datetime(2026, 12, 1, tzinfo=timezone.utc)
 NAN = float("nan")
@@ -342,3 +344,14 @@ def test_a_line_with_a_broken_point_has_no_length():
                      pa.list_(pa.list_(pa.float64())))
     out = line_lengths(lines).to_pylist()
     assert 110_000 < out[0] < 111_000 and out[1:] == [None, None, None, 0.0]
+
+
+def test_repeated_instants_with_copies_and_missing_keys_or_values(spark):
+    """Made-up observations: copies of one id don't repeat an instant, and missing keys are a key of their own."""
+    at = lambda hour: None if hour is None else datetime(2026, 11, 1, hour, tzinfo=timezone.utc)
+    keys = {1: (1, 1), 2: (1, 1), 3: (1, 1), 4: (1, 2), 5: (2, 1), 6: (2, 1), 7: (None, 3), 8: (None, 3), 9: (3, None), 10: (3, None)}
+    obs = spark.createDataFrame([(k, series, at(hour), None) for k, (series, hour) in keys.items()] * 2, TABLES["observaciones"])
+    values = [(1, 1.5), (2, 1.5), (3, 2.5), (4, 1.0), (5, 1.0), (6, float("nan")), (7, None), (9, 0.0), (10, -0.0), (11, 4.0)]
+    found = Q.repeated_instants(obs, spark.createDataFrame(values, TABLES["valores_num"]))
+    rows = sorted((r["ids"], r["series_id"], r["n_ids"], r["n_values"], r["values_differ"]) for r in found.collect())
+    assert rows == [([1, 2, 3], 1, 3, 2, True), ([5, 6], 2, 2, 1, False), ([7, 8], None, 2, 0, False), ([9, 10], 3, 2, 1, False)]
