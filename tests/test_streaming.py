@@ -138,6 +138,36 @@ def test_daily_stats_stream_adds_each_batch_to_the_days_it_touches(spark):
     assert _rows(stats.drop("day"), stats.drop("day").columns) == [(1, 3, -2.0, 4.0, 1.0, 2, 9), (2, 1, 7.0, 7.0, 7.0, 7, 7)]
 
 
+def test_daily_stats_count_a_batch_once_however_often_it_runs(spark, monkeypatch):
+    """Made-up readings of one day; the second batch stops before its statistics are stored, and later runs once more."""
+    at = lambda hour: datetime(2026, 11, 1, hour, tzinfo=timezone.utc)
+    values = spark.createDataFrame([(k, float(k)) for k in range(6)], TABLES["valores_num"])
+    paths = _paths("again")
+
+    def arrive(name, ids):
+        rows = spark.createDataFrame([(k, 1, at(k), None) for k in ids], TABLES["observaciones"])
+        pq.write_table(rows.toArrow(), os.path.join(paths.source, name))
+
+    def run():
+        ST.daily_stats_stream(spark, paths, values, AS_OF)
+        return _rows(ST.read_daily_stats(spark, paths.target), ["series_id", "n", "min", "max", "mean"])
+
+    def fail(*_):
+        raise RuntimeError("stopped")
+
+    arrive("0.parquet", [1, 2])
+    assert run() == [(1, 2, 1.0, 2.0, 1.5)]
+    arrive("1.parquet", [2, 3, 4, 5])
+    with monkeypatch.context() as stop, pytest.raises(Exception, match="stopped"):
+        stop.setattr(KeyedRunTable, "commit", fail)
+        run()
+    assert run() == [(1, 5, 1.0, 5.0, 3.0)]
+    for name in ("1", ".1.crc"):  # as if the stream had stopped right after storing the statistics
+        if os.path.exists(file := os.path.join(paths.checkpoint, "commits", name)):
+            os.remove(file)
+    assert run() == [(1, 5, 1.0, 5.0, 3.0)]
+
+
 def test_daily_stats_stream_does_not_copy_its_input(spark, tables_dir):
     """Readings are written once, under their days; only one row a day is staged before."""
     paths = _paths("once")
